@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pickpack import config
 from pickpack.plans import consignments as cons
-from pickpack.plans import open_orders, orders, picking, service
+from pickpack.plans import approx, derived, open_orders, orders, picking, quality, service
+from pickpack.sources.sinks import new_folder
 from pickpack.sources.tables import load_tables
 
 AS_OF = config.EXTRACT_AS_OF
@@ -144,3 +145,121 @@ def delivery_mode_share_job(spark: SparkSession, path: str) -> DataFrame:
 
 def split_rate_job(spark: SparkSession, path: str) -> DataFrame:
     return orders.split_rate(load_tables(spark, path))
+
+
+# Derived reports ------------------------------------------------------------------
+
+
+def pick_success_rate_job(spark: SparkSession, path: str) -> DataFrame:
+    return derived.pick_success_rate(picking.pick_success(load_tables(spark, path)))
+
+
+def pickup_sla_rate_job(spark: SparkSession, path: str, as_of=AS_OF) -> DataFrame:
+    return derived.pickup_sla_rate(service.pickup_sla(load_tables(spark, path), as_of))
+
+
+def delivery_pack_sla_rate_job(spark: SparkSession, path: str, as_of=AS_OF) -> DataFrame:
+    return derived.delivery_pack_sla_rate(service.delivery_pack_sla(load_tables(spark, path), as_of))
+
+
+def dispatch_breach_rate_job(spark: SparkSession, path: str) -> DataFrame:
+    return derived.dispatch_breach_rate(service.dispatch_deadline(load_tables(spark, path)))
+
+
+def delivery_mode_mix_job(spark: SparkSession, path: str) -> DataFrame:
+    return derived.delivery_mode_mix(orders.delivery_mode_share(load_tables(spark, path)))
+
+
+def split_rate_by_state_job(spark: SparkSession, path: str) -> DataFrame:
+    return derived.split_rate_by_state(load_tables(spark, path))
+
+
+def store_week_scorecard_job(spark: SparkSession, path: str, as_of=AS_OF) -> DataFrame:
+    t = load_tables(spark, path)
+    return derived.store_week_scorecard(
+        service.pickup_sla(t, as_of), service.delivery_pack_sla(t, as_of),
+        picking.pick_success(t), service.dispatch_deadline(t))
+
+
+def state_week_scorecard_job(spark: SparkSession, path: str, as_of=AS_OF) -> DataFrame:
+    t = load_tables(spark, path)
+    return derived.state_week_scorecard(
+        service.pickup_sla(t, as_of), service.delivery_pack_sla(t, as_of), picking.pick_success(t))
+
+
+def open_order_age_buckets_job(spark: SparkSession, path: str, as_of=AS_OF) -> DataFrame:
+    return derived.open_order_age_buckets(
+        open_orders.open_order_ageing(load_tables(spark, path), as_of))
+
+
+def oldest_open_consignments_job(spark: SparkSession, path: str, as_of=AS_OF) -> DataFrame:
+    return derived.oldest_open_consignments(
+        open_orders.open_order_ageing(load_tables(spark, path), as_of))
+
+
+def net_sales_by_state_week_job(spark: SparkSession, path: str) -> DataFrame:
+    return derived.net_sales_by_state_week(picking.pick_success_by_mode(load_tables(spark, path)))
+
+
+def psr_week_over_week_job(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return derived.psr_week_over_week(t, picking.pick_success(t))
+
+
+def carrier_dispatch_performance_job(spark: SparkSession, path: str) -> DataFrame:
+    return derived.carrier_dispatch_performance(service.dispatch_deadline(load_tables(spark, path)))
+
+
+def member_pickup_share_job(spark: SparkSession, path: str, as_of=AS_OF) -> DataFrame:
+    t = load_tables(spark, path)
+    return derived.member_pickup_share(
+        picking.member_pickup_rollup(picking.picking_detail(t, as_of=as_of)))
+
+
+def unfulfilled_units_job(spark: SparkSession, path: str) -> DataFrame:
+    return derived.unfulfilled_units(picking.pick_success(load_tables(spark, path)))
+
+
+def customer_cancel_sales_job(spark: SparkSession, path: str) -> DataFrame:
+    return picking.customer_cancel_sales(load_tables(spark, path))
+
+
+# Data quality ------------------------------------------------------------------------
+
+
+def consignments_without_store_job(spark: SparkSession, path: str) -> DataFrame:
+    return quality.consignments_without_store(load_tables(spark, path))
+
+
+def orphan_consignment_lines_job(spark: SparkSession, path: str) -> DataFrame:
+    return quality.orphan_consignment_lines(load_tables(spark, path))
+
+
+def duplicate_current_versions_job(spark: SparkSession, path: str) -> DataFrame:
+    return quality.duplicate_current_versions(load_tables(spark, path))
+
+
+def milestone_order_violations_job(spark: SparkSession, path: str) -> DataFrame:
+    return quality.milestone_order_violations(load_tables(spark, path))
+
+
+def validate_inputs_job(spark: SparkSession, path: str, quarantine_path: str | None = None) -> DataFrame:
+    """Validate the inputs under ``path``; failing rows go to
+    ``quarantine_path``, by default a fresh folder in the shared folder."""
+    target = quarantine_path or new_folder(spark, "quarantine")
+    return quality.validate_inputs(load_tables(spark, path), target)
+
+
+# Approximate reports -------------------------------------------------------------------
+
+
+def approx_delivery_mode_share_job(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_delivery_mode_share(load_tables(spark, path))
+
+
+def approx_split_rate_job(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_split_rate(load_tables(spark, path))
+
+
+def pack_time_percentiles_job(spark: SparkSession, path: str) -> DataFrame:
+    return approx.pack_time_percentiles(load_tables(spark, path))

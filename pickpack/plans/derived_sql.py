@@ -1,0 +1,208 @@
+"""Reference SQL for the derived reports, each stated over its input
+report's reference SQL."""
+
+from pickpack.plans.open_orders_sql import OPEN_ORDER_AGEING_SQL
+from pickpack.plans.orders_sql import DELIVERY_MODE_SHARE_SQL
+from pickpack.plans.picking_sql import (
+    MEMBER_PICKUP_ROLLUP_SQL,
+    PICK_SUCCESS_BY_MODE_SQL,
+    PICK_SUCCESS_SQL,
+)
+from pickpack.plans.service_sql import (
+    DELIVERY_PACK_SLA_SQL,
+    DISPATCH_DEADLINE_SQL,
+    PICKUP_SLA_SQL,
+)
+from pickpack.plans.sql_common import CALENDAR_CTE, live
+
+_SALES = "sum(CAST(floor({c} * 1000000 + 0.5) AS BIGINT)) / 1000000.0"
+
+PICK_SUCCESS_RATE_SQL = f"""
+WITH ps AS ({PICK_SUCCESS_SQL})
+SELECT fy_pw, store_no, state_abv, ofc_type,
+       CAST(sum(units_assigned) AS BIGINT) AS units_assigned,
+       CAST(sum(units_completed) AS BIGINT) AS units_completed,
+       sum(units_completed)::DOUBLE / nullif(sum(units_assigned), 0)::DOUBLE AS psr
+FROM ps GROUP BY fy_pw, store_no, state_abv, ofc_type
+"""
+
+PICKUP_SLA_RATE_SQL = f"""
+WITH p AS ({PICKUP_SLA_SQL})
+SELECT fy_pw, location_code, location_name, state_name,
+       CAST(sum(total_con_count) AS BIGINT) AS total,
+       CAST(sum(sla_achieved_count) AS BIGINT) AS achieved,
+       sum(sla_achieved_count)::DOUBLE / nullif(sum(total_con_count), 0)::DOUBLE AS sla_rate
+FROM p GROUP BY fy_pw, location_code, location_name, state_name
+"""
+
+DELIVERY_PACK_SLA_RATE_SQL = f"""
+WITH p AS ({DELIVERY_PACK_SLA_SQL})
+SELECT fy_pw, store_no, state_abv, CAST(sum(con_total_1day) AS BIGINT) AS total,
+       CAST(sum(con_pass_1day) AS BIGINT) AS pass_1day,
+       CAST(sum(con_pass_2day) AS BIGINT) AS pass_2day,
+       sum(con_pass_1day)::DOUBLE / nullif(sum(con_total_1day), 0)::DOUBLE AS rate_1day,
+       sum(con_pass_2day)::DOUBLE / nullif(sum(con_total_1day), 0)::DOUBLE AS rate_2day
+FROM p GROUP BY fy_pw, store_no, state_abv
+"""
+
+DISPATCH_BREACH_RATE_SQL = f"""
+WITH d AS ({DISPATCH_DEADLINE_SQL}),
+g AS (SELECT fy_pw, store_no, state, ofc_type, count(DISTINCT con_no) AS consignments,
+             count(DISTINCT CASE WHEN c_failed_fulfilment_sla = 1 THEN con_no END) AS breaches
+      FROM d WHERE con_count > 0 GROUP BY fy_pw, store_no, state, ofc_type)
+SELECT *, breaches::DOUBLE / nullif(consignments, 0)::DOUBLE AS breach_rate FROM g
+"""
+
+DELIVERY_MODE_MIX_SQL = f"""
+WITH s AS ({DELIVERY_MODE_SHARE_SQL})
+SELECT fy_pw, delivery_mode, count_ord_no,
+       count_ord_no::DOUBLE / sum(count_ord_no) OVER (PARTITION BY fy_pw)::DOUBLE AS order_share
+FROM s
+"""
+
+SPLIT_RATE_BY_STATE_SQL = f"""
+WITH {CALENDAR_CTE},
+st AS (SELECT sw.warehouse_pk, loc.state_code
+       FROM store_warehouses sw JOIN stores s ON s.pk = sw.store_pk
+       JOIN locations loc ON loc.location_code = s.store_no
+       WHERE {live('sw')} AND {live('s')}),
+g AS (
+    SELECT cal.fy_pw, st.state_code AS state_abv, count(DISTINCT o.code) AS ordno,
+           count(DISTINCT c.code) AS conno
+    FROM consignments c
+    LEFT JOIN sales_orders o ON c.order_pk = o.pk
+    LEFT JOIN cal ON cal.date = CAST(o.created_ts AS DATE)
+    LEFT JOIN st ON st.warehouse_pk = c.warehouse_pk
+    WHERE o.created_ts >= TIMESTAMP '2023-01-01 00:00:00' AND c.cancelled_ts IS NULL
+      AND o.original_version_pk IS NULL AND o.fraudulent <> 1 AND {live('o')} AND {live('c')}
+    GROUP BY cal.fy_pw, st.state_code
+)
+SELECT fy_pw, state_abv, ordno, conno, conno::DOUBLE / nullif(ordno, 0)::DOUBLE AS splits FROM g
+"""
+
+STORE_WEEK_SCORECARD_SQL = f"""
+WITH p AS (SELECT fy_pw, location_code AS store_no, CAST(sum(total_con_count) AS BIGINT) AS pickups_total,
+                  CAST(sum(sla_achieved_count) AS BIGINT) AS pickups_on_time
+           FROM ({PICKUP_SLA_SQL}) WHERE fy_pw IS NOT NULL AND location_code IS NOT NULL
+           GROUP BY 1, 2),
+k AS (SELECT fy_pw, store_no, CAST(sum(con_total_1day) AS BIGINT) AS deliveries_total,
+             CAST(sum(con_pass_1day) AS BIGINT) AS deliveries_pass_1day
+      FROM ({DELIVERY_PACK_SLA_SQL}) WHERE fy_pw IS NOT NULL AND store_no IS NOT NULL GROUP BY 1, 2),
+u AS (SELECT fy_pw, store_no, CAST(sum(units_assigned) AS BIGINT) AS units_assigned,
+             CAST(sum(units_completed) AS BIGINT) AS units_completed,
+             {_SALES.format(c='wk_net_sales')} AS net_sales
+      FROM ({PICK_SUCCESS_SQL}) WHERE fy_pw IS NOT NULL AND store_no IS NOT NULL GROUP BY 1, 2),
+d AS (SELECT fy_pw, store_no, count(DISTINCT con_no) AS dispatch_counted,
+             count(DISTINCT CASE WHEN c_failed_fulfilment_sla = 1 THEN con_no END) AS dispatch_breaches
+      FROM ({DISPATCH_DEADLINE_SQL}) WHERE fy_pw IS NOT NULL AND store_no IS NOT NULL AND con_count > 0
+      GROUP BY 1, 2),
+keys AS (SELECT fy_pw, store_no FROM p UNION SELECT fy_pw, store_no FROM k
+         UNION SELECT fy_pw, store_no FROM u UNION SELECT fy_pw, store_no FROM d)
+SELECT keys.fy_pw, keys.store_no, p.pickups_total, p.pickups_on_time, k.deliveries_total,
+       k.deliveries_pass_1day, u.units_assigned, u.units_completed, u.net_sales,
+       d.dispatch_counted, d.dispatch_breaches
+FROM keys
+LEFT JOIN p ON p.fy_pw = keys.fy_pw AND p.store_no = keys.store_no
+LEFT JOIN k ON k.fy_pw = keys.fy_pw AND k.store_no = keys.store_no
+LEFT JOIN u ON u.fy_pw = keys.fy_pw AND u.store_no = keys.store_no
+LEFT JOIN d ON d.fy_pw = keys.fy_pw AND d.store_no = keys.store_no
+"""
+
+STATE_WEEK_SCORECARD_SQL = f"""
+WITH p AS (SELECT fy_pw, state_name AS state, CAST(sum(total_con_count) AS BIGINT) AS pickups_total,
+                  CAST(sum(sla_achieved_count) AS BIGINT) AS pickups_on_time
+           FROM ({PICKUP_SLA_SQL}) WHERE fy_pw IS NOT NULL AND state_name IS NOT NULL GROUP BY 1, 2),
+k AS (SELECT fy_pw, state, CAST(sum(con_total_1day) AS BIGINT) AS deliveries_total,
+             CAST(sum(con_pass_1day) AS BIGINT) AS deliveries_pass_1day,
+             CAST(sum(con_pass_2day) AS BIGINT) AS deliveries_pass_2day
+      FROM ({DELIVERY_PACK_SLA_SQL}) WHERE fy_pw IS NOT NULL AND state IS NOT NULL GROUP BY 1, 2),
+u AS (SELECT fy_pw, state, CAST(sum(units_assigned) AS BIGINT) AS units_assigned,
+             CAST(sum(units_completed) AS BIGINT) AS units_completed,
+             {_SALES.format(c='wk_net_sales')} AS net_sales
+      FROM ({PICK_SUCCESS_SQL}) WHERE fy_pw IS NOT NULL AND state IS NOT NULL GROUP BY 1, 2),
+keys AS (SELECT fy_pw, state FROM p UNION SELECT fy_pw, state FROM k UNION SELECT fy_pw, state FROM u)
+SELECT keys.fy_pw, keys.state, p.pickups_total, p.pickups_on_time, k.deliveries_total,
+       k.deliveries_pass_1day, k.deliveries_pass_2day, u.units_assigned, u.units_completed,
+       u.net_sales
+FROM keys
+LEFT JOIN p ON p.fy_pw = keys.fy_pw AND p.state = keys.state
+LEFT JOIN k ON k.fy_pw = keys.fy_pw AND k.state = keys.state
+LEFT JOIN u ON u.fy_pw = keys.fy_pw AND u.state = keys.state
+"""
+
+OPEN_ORDER_AGE_BUCKETS_SQL = f"""
+WITH a AS ({OPEN_ORDER_AGEING_SQL})
+SELECT state_abv, ofc_type,
+       CASE WHEN order_age <= 1 THEN '0-1' WHEN order_age <= 3 THEN '2-3'
+            WHEN order_age <= 7 THEN '4-7' WHEN order_age <= 14 THEN '8-14' ELSE '15+' END
+           AS age_bucket,
+       count(*) AS row_count, count(DISTINCT conno) AS consignments
+FROM a GROUP BY ALL
+"""
+
+OLDEST_OPEN_CONSIGNMENTS_SQL = f"""
+WITH a AS ({OPEN_ORDER_AGEING_SQL}),
+p AS (SELECT state_abv, conno, max(order_age) AS order_age, min(ofc_type) AS ofc_type
+      FROM a GROUP BY state_abv, conno),
+r AS (SELECT *, row_number() OVER (PARTITION BY state_abv ORDER BY order_age DESC, conno ASC)
+                    AS age_rank FROM p)
+SELECT state_abv, CAST(age_rank AS INTEGER) AS age_rank, conno, order_age, ofc_type
+FROM r WHERE age_rank <= 10
+"""
+
+NET_SALES_BY_STATE_WEEK_SQL = f"""
+WITH p AS ({PICK_SUCCESS_BY_MODE_SQL})
+SELECT fy_pw, state_abv, delivery_mode, {_SALES.format(c='wk_net_sales')} AS net_sales,
+       CAST(sum(consignments) AS BIGINT) AS consignments
+FROM p GROUP BY fy_pw, state_abv, delivery_mode
+"""
+
+PSR_WEEK_OVER_WEEK_SQL = f"""
+WITH {CALENDAR_CTE},
+prev AS (SELECT w.fy_pw, c2.fy_pw AS prev_fy_pw
+         FROM (SELECT fy_pw, min(date) AS first_day FROM cal GROUP BY fy_pw) w
+         LEFT JOIN cal c2 ON c2.date = w.first_day - 7),
+ps AS ({PICK_SUCCESS_SQL}),
+wk AS (SELECT store_no, fy_pw, CAST(sum(units_assigned) AS BIGINT) AS units_assigned,
+              CAST(sum(units_completed) AS BIGINT) AS units_completed,
+              sum(units_completed)::DOUBLE / nullif(sum(units_assigned), 0)::DOUBLE AS psr
+       FROM ps WHERE fy_pw IS NOT NULL AND store_no IS NOT NULL GROUP BY store_no, fy_pw)
+SELECT wk.store_no, wk.fy_pw, wk.units_assigned, wk.units_completed, wk.psr,
+       b.psr AS prev_psr, wk.psr - b.psr AS psr_change
+FROM wk LEFT JOIN prev ON prev.fy_pw = wk.fy_pw
+LEFT JOIN wk b ON b.store_no = wk.store_no AND b.fy_pw = prev.prev_fy_pw
+"""
+
+CARRIER_DISPATCH_PERFORMANCE_SQL = f"""
+WITH d AS ({DISPATCH_DEADLINE_SQL}),
+r AS (SELECT fy_pw, upper(trim(carrier)) AS carrier_key, con_no, con_delivery_cost,
+             c_failed_fulfilment_sla
+      FROM d WHERE ofc_type <> 'INSTORE_PICKUP' AND con_count > 0),
+pairs AS (SELECT DISTINCT fy_pw, carrier_key, con_no, con_delivery_cost FROM r)
+SELECT g.fy_pw, g.carrier_key, g.consignments, g.breaches, a.avg_cost
+FROM (SELECT fy_pw, carrier_key, count(DISTINCT con_no) AS consignments,
+             count(DISTINCT CASE WHEN c_failed_fulfilment_sla = 1 THEN con_no END) AS breaches
+      FROM r GROUP BY fy_pw, carrier_key) g
+LEFT JOIN (SELECT fy_pw, carrier_key, avg(con_delivery_cost::DOUBLE) AS avg_cost
+           FROM pairs GROUP BY fy_pw, carrier_key) a
+  ON a.fy_pw IS NOT DISTINCT FROM g.fy_pw AND a.carrier_key IS NOT DISTINCT FROM g.carrier_key
+"""
+
+MEMBER_PICKUP_SHARE_SQL = f"""
+WITH r AS ({MEMBER_PICKUP_ROLLUP_SQL}),
+g AS (SELECT fy_pw, store_no,
+             CAST(sum(CASE WHEN c_onepass = 1 THEN count_con_no ELSE 0 END) AS BIGINT)
+                 AS member_consignments,
+             CAST(sum(count_con_no) AS BIGINT) AS all_consignments
+      FROM r GROUP BY fy_pw, store_no)
+SELECT *, member_consignments::DOUBLE / nullif(all_consignments, 0)::DOUBLE AS member_share FROM g
+"""
+
+UNFULFILLED_UNITS_SQL = f"""
+WITH ps AS ({PICK_SUCCESS_SQL})
+SELECT fk_created_date, store_no, ofc_type, CAST(sum(units_assigned) AS BIGINT) AS units_assigned,
+       CAST(sum(units_completed) AS BIGINT) AS units_completed,
+       CAST(coalesce(sum(units_assigned), 0) - coalesce(sum(units_completed), 0) AS BIGINT)
+           AS short_units
+FROM ps GROUP BY fk_created_date, store_no, ofc_type
+"""

@@ -141,17 +141,25 @@ def fulfilment_lines(t: Tables, line_prices: DataFrame, since=None, until=None,
 _PLACE = ["fy_pw", "state", "state_abv", "store_no", "ofc_type"]
 
 
-def _two_level(rows: DataFrame, extra_keys: list[str], gated: bool, with_sales: bool) -> DataFrame:
-    """Aggregate per completion time, place, status and reject reason (gating
-    the counts there), then roll the completion time up to its date."""
+def level_one(rows: DataFrame, extra_keys: list[str], with_sales: bool = True) -> DataFrame:
+    """Ungated counts, units and net sales per fiscal week, completion time,
+    place, fulfilment type, ``extra_keys``, status and reject reason."""
     rows = rows.withColumnRenamed("state_name", "state").withColumnRenamed("state_code", "state_abv")
-    level1_keys = ["fy_pw", "completed_ts", "state", "state_abv", "store_no", "ofc_type",
-                   *extra_keys, "status", "reject_reason"]
+    keys = ["fy_pw", "completed_ts", "state", "state_abv", "store_no", "ofc_type",
+            *extra_keys, "status", "reject_reason"]
     aggs = [F.count_distinct("con_no").alias("n"), F.sum("line_qty").alias("q"),
             F.sum("shipped_quantity").alias("s")]
     if with_sales:
         aggs.append(F.sum("net_micros").alias("net_micros"))
-    level1 = rows.groupBy(*level1_keys).agg(*aggs)
+    return rows.groupBy(*keys).agg(*aggs)
+
+
+def _two_level(rows: DataFrame, extra_keys: list[str], gated: bool, with_sales: bool) -> DataFrame:
+    """Aggregate per completion time, place, status and reject reason (gating
+    the counts there), then roll the completion time up to its date."""
+    level1_keys = ["fy_pw", "completed_ts", "state", "state_abv", "store_no", "ofc_type",
+                   *extra_keys, "status", "reject_reason"]
+    level1 = level_one(rows, extra_keys, with_sales)
     if gated:
         con, assigned, completed = rules.gated_counts("ofc_type", "status", "reject_reason",
                                                       "n", "q", "s")
@@ -179,6 +187,19 @@ def pick_success_by_mode(t: Tables, line_prices: DataFrame | None = None,
     return _two_level(rows, ["delivery_mode"], gated=True, with_sales=True)
 
 
+def customer_cancel_sales(t: Tables, line_prices: DataFrame | None = None,
+                          since=config.DEFAULT_SINCE) -> DataFrame:
+    """Level-one pick-success groups cancelled by the customer that still show
+    net sales: their units are zeroed by the gating rules, their sales are not."""
+    lp = line_prices if line_prices is not None else order_line_prices(t, since)
+    rows = fulfilment_lines(t, lp, since=since, with_mode=True)
+    l1 = level_one(rows, ["delivery_mode"]).where(
+        (F.col("reject_reason") == config.CUSTOMER_CANCEL_REASON)
+        & F.col("net_micros").isNotNull() & (F.col("net_micros") != 0))
+    return l1.select("fy_pw", "completed_ts", "store_no", "ofc_type", "delivery_mode", "status",
+                     rules.from_micros("net_micros").alias("net_sales"))
+
+
 def pick_success_period(t: Tables, since=config.DEFAULT_SINCE, until="2024-04-28") -> DataFrame:
     """Pick success by mode for a closed range of completion dates."""
     return pick_success_by_mode(t, None, since=since, until=until)

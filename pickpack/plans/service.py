@@ -100,8 +100,10 @@ def consignment_holiday_counts(t: Tables, as_of=None) -> DataFrame:
     return hits.groupBy("con_no").agg(F.count_distinct("holiday_date").alias("holiday_count"))
 
 
-def _delivery_population(t: Tables, holiday_counts: DataFrame, require_hc: bool) -> DataFrame:
-    """Live, uncancelled, started deliveries with their holiday count."""
+def delivery_population(t: Tables, holiday_counts: DataFrame | None,
+                         require_hc: bool = False) -> DataFrame:
+    """Live, uncancelled, started deliveries, with their holiday count when
+    ``holiday_counts`` is given."""
     c = live(t.consignments).where(F.col("cancelled_ts").isNull()).select(
         F.col("pk").alias("consignment_pk"), F.col("code").alias("con_no"), "order_pk",
         "warehouse_pk", "shipping_address_pk", "status_pk", "type_pk", "sent_ts", "packed_ts")
@@ -109,6 +111,8 @@ def _delivery_population(t: Tables, holiday_counts: DataFrame, require_hc: bool)
     c = decode(c, codes, "type_pk", "ofc_type", "inner")
     c = decode(c, codes, "status_pk", "status", "inner")
     c = c.where(rules.is_delivery("ofc_type") & rules.is_started("status"))
+    if holiday_counts is None:
+        return c
     hc = holiday_counts.select(F.col("con_no").alias("_hc_con_no"), "holiday_count")
     c = c.join(hc, c["con_no"] == hc["_hc_con_no"], "inner" if require_hc else "left")
     return c.drop("_hc_con_no").withColumn(
@@ -126,7 +130,7 @@ def delivery_pack_durations(t: Tables, as_of=None, holiday_counts: DataFrame | N
     """Holiday-adjusted days from send to pack of each started, uncancelled
     delivery, with the one- and two-day pass flags (weekends count)."""
     hc = holiday_counts if holiday_counts is not None else consignment_holiday_counts(t, as_of)
-    d = _with_pack_flags(_delivery_population(t, hc, require_hc=False))
+    d = _with_pack_flags(delivery_population(t, hc, require_hc=False))
     elapsed = F.col("pack_minutes").cast("double") / 1440.0 - F.col("holiday_count")
     return d.select("consignment_pk", "con_no", "holiday_count",
                     elapsed.alias("elapsed_days"), "pass_1day", "pass_2day").distinct()
@@ -137,7 +141,7 @@ def delivery_in_flight_age(t: Tables, as_of=None, holiday_counts: DataFrame | No
     ``as_of`` (negative when sent after it)."""
     as_of_text = timefns.resolve_as_of(as_of)
     hc = holiday_counts if holiday_counts is not None else consignment_holiday_counts(t, as_of_text)
-    d = _delivery_population(t, hc, require_hc=False)
+    d = delivery_population(t, hc, require_hc=False)
     age = (timefns.minutes_between("sent_ts", timefns.ntz(as_of_text)).cast("double") / 1440.0
            - F.col("holiday_count"))
     return d.select("consignment_pk", "con_no", age.alias("current_age_days")).distinct()
@@ -147,7 +151,7 @@ def _delivery_rows(t: Tables, holiday_counts: DataFrame) -> DataFrame:
     """Joined rows of the packing SLA report before grouping: deliveries with
     a live order, a live store path, and live origin and destination
     addresses. Repeated joined rows are kept."""
-    d = _delivery_population(t, holiday_counts, require_hc=True)
+    d = delivery_population(t, holiday_counts, require_hc=True)
     o = live(t.sales_orders).select(F.col("pk").alias("_order_pk"))
     d = d.join(o, d["order_pk"] == o["_order_pk"], "inner").drop("_order_pk")
     addresses = live(t.addresses)

@@ -27,3 +27,10 @@ def shared_folder(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
     return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh, uniquely named folder for ``purpose`` below the shared folder."""
+    import uuid
+
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
