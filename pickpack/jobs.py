@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pickpack import config
 from pickpack.plans import consignments as cons
 from pickpack.plans import approx, derived, open_orders, orders, picking, quality, service
-from pickpack.sources.sinks import new_folder
+from pickpack.sources.sinks import new_folder, shared_folder
 from pickpack.sources.tables import load_tables
 
 AS_OF = config.EXTRACT_AS_OF
@@ -263,3 +263,18 @@ def approx_split_rate_job(spark: SparkSession, path: str) -> DataFrame:
 
 def pack_time_percentiles_job(spark: SparkSession, path: str) -> DataFrame:
     return approx.pack_time_percentiles(load_tables(spark, path))
+
+
+# Refresh ------------------------------------------------------------------------------
+
+
+def refresh_reports_job(spark: SparkSession, path: str, as_of=AS_OF, target: str | None = None) -> DataFrame:
+    """Write every report for ``as_of`` as tables under ``target``, by default
+    a folder per input snapshot below the shared folder; reruns resume."""
+    from pickpack.plans import refresh
+
+    import hashlib
+
+    snapshot = hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
+    folder = target or f"{shared_folder(spark)}/reports/{snapshot}"
+    return refresh.refresh_reports(load_tables(spark, path), folder, as_of)

@@ -1,0 +1,39 @@
+"""Reference SQL for the refresh: the row count of every report."""
+
+from pickpack.plans.open_orders_sql import OPEN_ORDER_AGEING_SQL
+from pickpack.plans.orders_sql import DELIVERY_MODE_SHARE_SQL, SPLIT_RATE_SQL
+from pickpack.plans.picking_sql import (
+    MEMBER_PICKUP_ROLLUP_SQL,
+    OPEN_ORDER_UNITS_SQL,
+    ORDER_LINE_PRICES_SQL,
+    PICK_SUCCESS_BY_MODE_SQL,
+    PICK_SUCCESS_SQL,
+    PICKING_DETAIL_SQL,
+)
+from pickpack.plans.service_sql import (
+    CONSIGNMENT_HOLIDAY_COUNTS_SQL,
+    DELIVERY_PACK_SLA_SQL,
+    DISPATCH_DEADLINE_SQL,
+    PICKUP_SLA_SQL,
+)
+from pickpack.plans.sql_common import AS_OF
+
+_REPORTS = {
+    "order_line_prices": ORDER_LINE_PRICES_SQL,
+    "consignment_holiday_counts": CONSIGNMENT_HOLIDAY_COUNTS_SQL,
+    "picking_detail": PICKING_DETAIL_SQL,
+    "pickup_sla": PICKUP_SLA_SQL,
+    "member_pickup_rollup": MEMBER_PICKUP_ROLLUP_SQL,
+    "delivery_pack_sla": DELIVERY_PACK_SLA_SQL,
+    "delivery_mode_share": DELIVERY_MODE_SHARE_SQL,
+    "dispatch_deadline": DISPATCH_DEADLINE_SQL,
+    "open_order_ageing": OPEN_ORDER_AGEING_SQL,
+    "open_order_units": OPEN_ORDER_UNITS_SQL,
+    "pick_success_by_mode": PICK_SUCCESS_BY_MODE_SQL,
+    "pick_success": PICK_SUCCESS_SQL,
+    "split_rate": SPLIT_RATE_SQL,
+}
+
+REFRESH_REPORTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, {AS_OF} AS as_of, (SELECT count(*) FROM ({sql})) AS row_count"
+    for name, sql in _REPORTS.items())

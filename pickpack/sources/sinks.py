@@ -14,18 +14,17 @@ def publish_view(df: DataFrame, name: str, columns: list[str] | None = None) ->
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared scratch folder, from ``spark.checkpoint.dir``.
+    """The cluster's shared folder for written tables: ``spark.checkpoint.dir``,
+    else the session's warehouse folder.
 
     Jobs that cut lineage or stage tables write below it, so the files survive
     the loss of any executor.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        # Without a checkpoint folder, written tables go where the session
+        # keeps its managed tables.
+        folder = spark.conf.get("spark.sql.warehouse.dir")
     return folder.rstrip("/")
 
 
