@@ -278,3 +278,67 @@ def refresh_reports_job(spark: SparkSession, path: str, as_of=AS_OF, target: str
     snapshot = hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
     folder = target or f"{shared_folder(spark)}/reports/{snapshot}"
     return refresh.refresh_reports(load_tables(spark, path), folder, as_of)
+
+
+# Streaming ----------------------------------------------------------------------------
+
+
+def consignment_versions_upsert_job(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    """Stream the consignment versions under ``path`` into a table keyed by
+    ``pk`` until all available rows have arrived, and return the table."""
+    from pickpack.streaming import sources, upsert
+
+    folder = folder or new_folder(spark, "consignment-upsert")
+    q = upsert.start_upsert(sources.stream_table(spark, path, "consignments"),
+                            f"{folder}/table", f"{folder}/checkpoint")
+    q.awaitTermination()
+    return spark.read.schema(upsert_schema()).parquet(f"{folder}/table")
+
+
+def upsert_schema():
+    from pyspark.sql.types import StructType
+
+    from pickpack.sources.schemas import CONSIGNMENTS
+
+    return StructType([f for f in CONSIGNMENTS.fields if f.name not in ("is_current", "is_deleted")])
+
+
+def open_consignments_live_job(spark: SparkSession, path: str, as_of=AS_OF,
+                               folder: str | None = None) -> DataFrame:
+    """Maintain the open-order ageing list from the streamed consignments."""
+    from pickpack.streaming import live_reports, sources
+
+    folder = folder or new_folder(spark, "open-consignments")
+    t = load_tables(spark, path)
+    q = live_reports.start_open_consignments(
+        t, sources.stream_table(spark, path, "consignments"), f"{folder}/table",
+        f"{folder}/checkpoint", as_of)
+    q.awaitTermination()
+    return spark.read.parquet(f"{folder}/table").select(
+        "fy_pw", "state", "state_abv", "ofc_type", "order_age", "conno")
+
+
+def pick_success_streaming_job(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    """Keep pick success current while consignments and their lines stream in."""
+    from pickpack.streaming import live_reports, sources
+
+    folder = folder or new_folder(spark, "pick-success-stream")
+    t = load_tables(spark, path)
+    stream = live_reports.envelope(sources.stream_table(spark, path, "consignments"),
+                                   sources.stream_table(spark, path, "consignment_lines"))
+    q = live_reports.start_incremental(t, stream, live_reports.pick_success_batch, folder)
+    q.awaitTermination()
+    return live_reports.read_result(spark, folder, live_reports.PICK_SUCCESS_COLUMNS)
+
+
+def pickup_sla_streaming_job(spark: SparkSession, path: str, as_of=AS_OF,
+                             folder: str | None = None) -> DataFrame:
+    """Keep the pickup SLA current while consignments stream in."""
+    from pickpack.streaming import live_reports, sources
+
+    folder = folder or new_folder(spark, "pickup-sla-stream")
+    t = load_tables(spark, path)
+    stream = live_reports.envelope(sources.stream_table(spark, path, "consignments"))
+    q = live_reports.start_incremental(t, stream, live_reports.pickup_sla_batch, folder, as_of=as_of)
+    q.awaitTermination()
+    return live_reports.read_result(spark, folder, live_reports.PICKUP_SLA_COLUMNS)
