@@ -43,23 +43,40 @@ def order_line_prices(t: Tables, since=config.DEFAULT_SINCE, until=None) -> Data
     Fraud is not tested here. The products lookup is a left join, so lines of
     unknown products keep NULL SKU and catalogue version.
     """
-    done = (live(t.consignments).where(_completed_window(since, until))
-            .select(F.col("order_pk").alias("done_order_pk")))
+    return _line_prices(t, since, until, completed_orders=True, with_product=True)
+
+
+def _line_prices(t: Tables, since, until, completed_orders: bool, with_product: bool) -> DataFrame:
+    """Distinct priced lines of live original orders.
+
+    ``completed_orders`` keeps only orders with a live consignment completed
+    in the window; this semi join shrinks the lines before they are made
+    distinct and shuffled, which matters when the history is long.
+    ``with_product`` adds the SKU and catalogue version; product keys are
+    unique, so leaving the lookup out changes no other column.
+    """
     orders = (live(t.sales_orders).where(rules.is_original())
               .select(F.col("pk").alias("ord_pk"), F.col("code").alias("ord_no"),
                       "subtotal", "total_discounts"))
-    orders = orders.join(done, orders["ord_pk"] == done["done_order_pk"], "left_semi")
+    if completed_orders:
+        done = (live(t.consignments).where(_completed_window(since, until))
+                .select(F.col("order_pk").alias("done_order_pk")))
+        orders = orders.join(done, orders["ord_pk"] == done["done_order_pk"], "left_semi")
     lines = live(t.order_lines).select(
         F.col("pk").alias("oren_pk"), "order_pk", "product_pk", "quantity", "total_price")
     priced = (lines.join(orders, lines["order_pk"] == orders["ord_pk"], "inner")
               .select("ord_pk", "ord_no", "oren_pk", "product_pk", "quantity", "total_price",
                       "subtotal", "total_discounts")
               .distinct())
-    # Product keys are unique, so looking the product up after removing
-    # repeated lines gives the same rows as before, on fewer rows.
-    products = t.small("products", t.products.select(
-        F.col("pk").alias("_product_pk"), F.trim("code").alias("sku_no"), "catalog_version"))
-    priced = priced.join(products, priced["product_pk"] == products["_product_pk"], "left")
+    if with_product:
+        # Product keys are unique, so looking the product up after removing
+        # repeated lines gives the same rows as before, on fewer rows.
+        products = t.small("products", t.products.select(
+            F.col("pk").alias("_product_pk"), F.trim("code").alias("sku_no"), "catalog_version"))
+        priced = priced.join(products, priced["product_pk"] == products["_product_pk"], "left")
+    else:
+        priced = priced.select("*", F.lit(None).cast("string").alias("sku_no"),
+                               F.lit(None).cast("string").alias("catalog_version"))
     return priced.select(
         "ord_pk", "ord_no", "sku_no", "catalog_version", "oren_pk",
         F.col("product_pk").alias("oren_p_product"),
@@ -71,6 +88,12 @@ def order_line_prices(t: Tables, since=config.DEFAULT_SINCE, until=None) -> Data
         .alias("discount_per_item"))
 
 
+def _joined_line_prices(t: Tables, since, until=None) -> DataFrame:
+    """Line prices for the pick-success reports, which use neither the SKU
+    nor the catalogue version and so skip the product lookup."""
+    return _line_prices(t, since, until, completed_orders=True, with_product=False)
+
+
 def _priced_consignment_lines(t: Tables, line_prices: DataFrame, consignments: DataFrame) -> DataFrame:
     """Consignment lines of ``consignments`` matched to their priced order line
     of the same order. Every joined row is kept."""
@@ -182,7 +205,7 @@ def pick_success_by_mode(t: Tables, line_prices: DataFrame | None = None,
                          since=config.DEFAULT_SINCE, until=None) -> DataFrame:
     """Consignments, units assigned, units completed and net sales per
     completion date, store, fulfilment type and delivery mode."""
-    lp = line_prices if line_prices is not None else order_line_prices(t, since, until)
+    lp = line_prices if line_prices is not None else _joined_line_prices(t, since, until)
     rows = fulfilment_lines(t, lp, since=since, until=until, with_mode=True)
     return _two_level(rows, ["delivery_mode"], gated=True, with_sales=True)
 
@@ -191,7 +214,7 @@ def customer_cancel_sales(t: Tables, line_prices: DataFrame | None = None,
                           since=config.DEFAULT_SINCE) -> DataFrame:
     """Level-one pick-success groups cancelled by the customer that still show
     net sales: their units are zeroed by the gating rules, their sales are not."""
-    lp = line_prices if line_prices is not None else order_line_prices(t, since)
+    lp = line_prices if line_prices is not None else _joined_line_prices(t, since)
     rows = fulfilment_lines(t, lp, since=since, with_mode=True)
     l1 = level_one(rows, ["delivery_mode"]).where(
         (F.col("reject_reason") == config.CUSTOMER_CANCEL_REASON)
@@ -208,7 +231,7 @@ def pick_success_period(t: Tables, since=config.DEFAULT_SINCE, until="2024-04-28
 def pick_success(t: Tables, line_prices: DataFrame | None = None,
                  since=config.DEFAULT_SINCE) -> DataFrame:
     """Pick success per completion date, store and fulfilment type."""
-    lp = line_prices if line_prices is not None else order_line_prices(t, since)
+    lp = line_prices if line_prices is not None else _joined_line_prices(t, since)
     rows = fulfilment_lines(t, lp, since=since, with_mode=False)
     return _two_level(rows, [], gated=True, with_sales=True)
 
@@ -233,7 +256,7 @@ def picking_detail(t: Tables, line_prices: DataFrame | None = None, as_of=None,
     Keeps the joined rows of the pick-success-by-mode report completed on or
     after ``as_of``'s date minus ``lookback_days``.
     """
-    lp = line_prices if line_prices is not None else order_line_prices(t, since)
+    lp = line_prices if line_prices is not None else _joined_line_prices(t, since)
     floor = F.date_sub(timefns.ntz(timefns.resolve_as_of(as_of)).cast("date"), lookback_days)
     rows = fulfilment_lines(t, lp, since=since, with_mode=True)
     rows = rows.where(F.col("completed_ts").cast("date") >= floor)

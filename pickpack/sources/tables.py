@@ -7,8 +7,12 @@ needs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from pickpack.sources.schemas import DIMENSION_ROW_BOUNDS, SCHEMAS
 
@@ -21,20 +25,22 @@ def _type_names(schema):
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
-def read_table(spark: SparkSession, path: str, name: str, check: bool = True) -> DataFrame:
-    """Read one table with its declared schema.
-
-    With ``check`` the file's own schema (from the Parquet footer, no scan) must
-    list the declared columns with the declared types, in order.
-    """
+def check_schema(spark: SparkSession, path: str, name: str) -> None:
+    """Fail unless the file's own schema (from the Parquet footer, no scan)
+    lists the declared columns with the declared types, in order."""
     declared = SCHEMAS[name]
+    found = spark.read.parquet(path).schema
+    if _type_names(found) != _type_names(declared):
+        raise SchemaMismatch(
+            f"{name} at {path}: expected {_type_names(declared)}, found {_type_names(found)}"
+        )
+
+
+def read_table(spark: SparkSession, path: str, name: str, check: bool = True) -> DataFrame:
+    """Read one table with its declared schema, checked first with ``check``."""
     if check:
-        found = spark.read.parquet(path).schema
-        if _type_names(found) != _type_names(declared):
-            raise SchemaMismatch(
-                f"{name} at {path}: expected {_type_names(declared)}, found {_type_names(found)}"
-            )
-    return spark.read.schema(declared).parquet(path)
+        check_schema(spark, path, name)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 class Tables:
@@ -50,6 +56,7 @@ class Tables:
         self._frames = dict(frames or {})
         self._loader = loader
         self._bounded: dict[str, bool] = {}
+        self.memo: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
@@ -68,6 +75,25 @@ class Tables:
         out = Tables(self.spark, {**self._frames, **frames}, self._loader)
         return out
 
+    def proven(self, key: str) -> bool:
+        """Whether the row bound of ``key`` has been checked in this bundle."""
+        return key in self._bounded
+
+    def prove(self, entries: list[tuple[str, DataFrame, int]]) -> None:
+        """Check the row bounds of several frames in one Spark job.
+
+        Each frame contributes at most ``bound + 1`` rows, so the job reads
+        little more than the bounds allow and returns one count per key.
+        """
+        todo = [(k, df, b) for k, df, b in entries if k not in self._bounded]
+        if not todo:
+            return
+        parts = [df.limit(b + 1).select(F.lit(k).alias("key")) for k, df, b in todo]
+        counts = {r["key"]: r["count"]
+                  for r in reduce(DataFrame.unionByName, parts).groupBy("key").count().collect()}
+        for k, _, b in todo:
+            self._bounded[k] = counts.get(k, 0) <= b
+
     def small(self, key: str, df: DataFrame, max_rows: int | None = None) -> DataFrame:
         """Mark ``df`` for broadcast when it provably holds at most ``max_rows`` rows.
 
@@ -86,11 +112,30 @@ def load_tables(spark: SparkSession, root: str, check: bool = True,
     """Bundle the twelve input tables stored under ``root``.
 
     ``layout`` gives each table's location; by default one Parquet file or
-    folder per table named ``<table>.parquet``.
+    folder per table named ``<table>.parquet``. With ``check``, the first
+    table read checks the schemas of all tables at once, in parallel; a
+    table that cannot be read fails only when a report uses it.
     """
     root = root.rstrip("/")
+    checked: dict[str, Exception | None] = {}
+
+    def path_of(name):
+        return layout.format(root=root, name=name)
+
+    def check_one(name):
+        try:
+            check_schema(spark, path_of(name), name)
+            return None
+        except (SchemaMismatch, AnalysisException) as err:
+            return err
 
     def loader(name):
-        return read_table(spark, layout.format(root=root, name=name), name, check=check)
+        if check and not checked:
+            names = list(SCHEMAS)
+            with ThreadPoolExecutor(max_workers=len(names)) as pool:
+                checked.update(zip(names, pool.map(check_one, names)))
+        if check and checked.get(name) is not None:
+            raise checked[name]
+        return spark.read.schema(SCHEMAS[name]).parquet(path_of(name))
 
     return Tables(spark, loader=loader)
