@@ -17,6 +17,7 @@ from pickpack.functions import timefns
 from pickpack.operators.dimensions import attach_week, store_path
 from pickpack.operators.ranking import week_recency_rank
 from pickpack.plans import orders, service
+from pickpack.sources.sinks import materialize
 from pickpack.sources.tables import Tables
 
 RELATIVE_SD = 0.01
@@ -30,8 +31,11 @@ def approx_distinct_counts(t: Tables, rows: DataFrame, keys: list[str],
                            counted: dict[str, str], name: str) -> DataFrame:
     """Per group of ``keys``: for each ``out: column`` in ``counted`` the
     approximate distinct count of ``column``, exact for small groups."""
-    approx = rows.groupBy(*keys).agg(*[
-        F.approx_count_distinct(col, RELATIVE_SD).alias(out) for out, col in counted.items()])
+    # The sketches give one row per group; written once, they are read both
+    # to pick the small groups and to take the estimates.
+    approx = materialize(rows.groupBy(*keys).agg(*[
+        F.approx_count_distinct(col, RELATIVE_SD).alias(out) for out, col in counted.items()]),
+        f"approx-{name}")
     small_cond = reduce(lambda a, b: a | b, [F.col(out) < EXACT_BELOW for out in counted])
     small = t.small(f"{name}_small_groups",
                     approx.where(small_cond).select(*[F.col(k).alias(f"_s_{k}") for k in keys]),
@@ -63,7 +67,7 @@ def approx_split_rate(t: Tables, since=config.DEFAULT_SINCE) -> DataFrame:
                                  {"ordno": "ord_no", "conno": "con_no"}, "split_rate")
     out = out.withColumn("splits", F.try_divide(F.col("conno").cast("double"),
                                                 F.col("ordno").cast("double")))
-    out = week_recency_rank(out)
+    out = week_recency_rank(out, per_week=True)
     return out.select(*orders.SPLIT_KEYS, F.col("fyp_rank").cast("int"), "ordno", "conno",
                       "splits")
 

@@ -16,6 +16,7 @@ from pickpack import config
 from pickpack.functions import rules
 from pickpack.operators.dimensions import calendar, locations, store_path
 from pickpack.plans import orders
+from pickpack.sources.sinks import materialize
 from pickpack.sources.tables import Tables
 
 
@@ -213,7 +214,9 @@ def psr_week_over_week(t: Tables, pick_success: DataFrame) -> DataFrame:
         F.sum("units_completed").alias("units_completed"))
     wk = wk.withColumn("psr", F.when(F.col("units_assigned") != 0,
                                      _ratio("units_completed", "units_assigned")))
-    wk = wk.join(previous_week(t), "fy_pw", "left")
+    # The weekly rates are written once and joined with themselves, so the
+    # pick-success plan behind them runs once.
+    wk = materialize(wk.join(previous_week(t), "fy_pw", "left"), "psr-week-over-week")
     prev = wk.select(F.col("store_no").alias("_p_store"), F.col("fy_pw").alias("_p_week"),
                      F.col("psr").alias("prev_psr"))
     out = wk.join(prev, (wk["store_no"] == prev["_p_store"]) & (wk["prev_fy_pw"] == prev["_p_week"]),

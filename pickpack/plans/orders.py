@@ -62,5 +62,6 @@ def split_rate(t: Tables, since=config.DEFAULT_SINCE) -> DataFrame:
         F.count_distinct("ord_no").alias("ordno"), F.count_distinct("con_no").alias("conno"))
     agg = agg.withColumn("splits", F.try_divide(F.col("conno").cast("double"),
                                                 F.col("ordno").cast("double")))
-    out = week_recency_rank(agg)
+    # One row per fiscal week of the calendar, so ranked in the same pass.
+    out = week_recency_rank(agg, per_week=True)
     return out.select(*SPLIT_KEYS, F.col("fyp_rank").cast("int"), "ordno", "conno", "splits")

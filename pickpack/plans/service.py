@@ -19,6 +19,7 @@ from pickpack.operators.dimensions import (
 from pickpack.operators.holidays import holiday_days
 from pickpack.operators.ranking import week_recency_rank
 from pickpack.operators.versions import live
+from pickpack.sources.sinks import materialize
 from pickpack.sources.tables import Tables
 
 # Pickup SLA ---------------------------------------------------------------------
@@ -274,7 +275,9 @@ def _dispatch(t: Tables, floor) -> DataFrame:
         F.col("delivery_cost").alias("con_delivery_cost"), "ofc_type",
         con.alias("con_count"), assigned.alias("wk_p_qty"), completed.alias("wk_s_qty"),
         "stw_tz_adj", "packed_tz_adj", "day_of_wk", "tz_adj_due_ts", "c_failed_fulfilment_sla")
-    out = week_recency_rank(out)
+    # The rank depends on the weeks present in the result, so the rows are
+    # written once and ranked from the table instead of being computed twice.
+    out = week_recency_rank(materialize(out, "dispatch-deadline"))
     return out.select(*DISPATCH_COLUMNS).withColumn("fyp_rank", F.col("fyp_rank").cast("int"))
 
 

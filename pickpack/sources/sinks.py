@@ -28,6 +28,20 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in a new folder below the shared
+    folder and return the table read back.
+
+    Later passes over the result read the written rows instead of
+    recomputing the plan behind them, and the rows survive the loss of any
+    executor.
+    """
+    spark = df.sparkSession
+    folder = new_folder(spark, purpose)
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder for ``purpose`` below the shared folder."""
     import uuid
