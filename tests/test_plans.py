@@ -89,3 +89,21 @@ def test_scans_read_only_needed_columns(plans):
     assert schemas
     for cols in schemas:
         assert "delivery_cost" not in cols and "carrier" not in cols
+
+
+def test_top_k_limits_each_state_before_the_shuffle(plans):
+    plan = plans["oldest_open_consignments"]
+    partial = plan.find("WindowGroupLimit")
+    assert "Partial" in plan and partial != -1
+    lines = plan.splitlines()
+    limits = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line]
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(state_abv" in line]
+    # The partial limit sits below (after, in the printed tree) the shuffle by state.
+    assert limits and exchanges and min(limits) > min(exchanges)
+
+
+@pytest.mark.parametrize("name", ["dispatch_deadline", "split_rate", "psr_week_over_week"])
+def test_fact_tables_are_read_once_per_use(spark, data_root, name):
+    plan = getattr(jobs, name + "_job")(spark, os.path.join(data_root, "sf0.001"))
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"FileScan parquet [^\n]*consignment_lines\.parquet", text)) <= 1
