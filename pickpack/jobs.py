@@ -90,6 +90,10 @@ def picking_detail_job(spark: SparkSession, path: str, as_of=AS_OF) -> DataFrame
     return picking.picking_detail(load_tables(spark, path), as_of=as_of)
 
 
+def store_hourly_pick_load_job(spark: SparkSession, path: str) -> DataFrame:
+    return picking.store_hourly_pick_load(load_tables(spark, path))
+
+
 def member_pickup_rollup_job(spark: SparkSession, path: str, as_of=AS_OF) -> DataFrame:
     t = load_tables(spark, path)
     return picking.member_pickup_rollup(picking.picking_detail(t, as_of=as_of))

@@ -299,3 +299,37 @@ def member_pickup_rollup(detail: DataFrame) -> DataFrame:
     return agg.select("fy_pw", "store_no", "state", "state_abv", "c_onepass",
                       "cnc_sla_achieved_count", "count_con_no", "ofc_type", "net_con_count",
                       "sum_unit_p_qty", "sum_unit_s_qty", "net_sales")
+
+
+def store_hourly_pick_load(t: Tables) -> DataFrame:
+    """Picking load per fiscal week, store, store-local weekday and hour.
+
+    For staffing pick shifts: each distinct live consignment row with a pick
+    time, at each store on its live store path, counted at the store-local
+    weekday (0 = Sunday) and hour of its pick, with the units of its distinct
+    live lines. The fiscal week is that of the pick's source-zone date, as in
+    the other reports. A store without a location keeps NULL weekday and hour.
+    """
+    c = (live(t.consignments).where(F.col("picked_ts").isNotNull())
+         .select(F.col("pk").alias("consignment_pk"), F.col("code").alias("con_no"),
+                 "warehouse_pk", "picked_ts").distinct())
+    path = store_path(t).select("warehouse_pk", "store_no").distinct()
+    c = c.join(path, "warehouse_pk", "inner")
+    # Units are summed per consignment before the join, so a consignment with
+    # many lines is combined map-side and joins as one row.
+    lines = (live(t.consignment_lines)
+             .select("pk", "consignment_pk", "quantity", "shipped_quantity").distinct()
+             .groupBy("consignment_pk")
+             .agg(F.sum("quantity").alias("q"), F.sum("shipped_quantity").alias("s")))
+    x = c.join(lines, "consignment_pk", "left")
+    x = attach_location(x, t, columns=("timezone",))
+    x = attach_week(x, t, "picked_ts")
+    local = timefns.store_local_time("picked_ts", "timezone")
+    x = x.withColumn("_local", local)
+    return x.groupBy(
+        "fy_pw", "store_no", timefns.weekday0("_local").alias("local_weekday"),
+        F.hour("_local").alias("local_hour"),
+    ).agg(
+        F.count_distinct("con_no").alias("consignments"),
+        F.coalesce(F.sum("q"), F.lit(0)).cast("long").alias("units_assigned"),
+        F.coalesce(F.sum("s"), F.lit(0)).cast("long").alias("units_completed"))

@@ -14,6 +14,7 @@ CORE_ON_ODD = {
     "delivery_mode_share", "open_order_ageing", "consignment_holiday_counts",
     "gated_consignment_measures", "consignment_codes", "duplicate_current_versions",
     "orphan_consignment_lines", "validate_inputs", "store_week_scorecard",
+    "store_hourly_pick_load",
 }
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pickpack.functions import rules, timefns
 from pickpack.plans import consignments as cons
-from pickpack.plans import open_orders, orders, service
+from pickpack.plans import open_orders, orders, picking, service
 from tests.builders import build, calendar_rows, con_line, consignment, order, ts
 
 
@@ -196,3 +196,32 @@ def test_stale_versions_change_nothing(spark):
     t2 = build(spark, **stale)
     for report in (orders.delivery_mode_share, orders.split_rate):
         assert sorted(report(t1).collect()) == sorted(report(t2).collect())
+
+
+def test_store_hourly_pick_load_local_hours(spark):
+    t = build(
+        spark,
+        sales_orders=[order(1)],
+        consignments=[
+            consignment(1, 1, picked="2024-01-15 09:30:00"),
+            consignment(2, 1, warehouse=200, picked="2024-01-15 01:30:00"),
+            consignment(3, 1, picked=None),
+            consignment(4, 1, picked="2024-01-15 09:05:00", current=False),
+            consignment(5, 1, picked="2024-01-15 09:59:00"),
+        ],
+        consignment_lines=[con_line(1, 1, 1, qty=2, shipped=1), con_line(2, 1, 2, qty=3, shipped=3),
+                           con_line(2, 1, 2, qty=3, shipped=3), con_line(3, 5, 3, qty=1, shipped=0),
+                           con_line(4, 4, 4, qty=7, shipped=7)],
+        stores=[(10, "1001", "Test Store", 900, True, False),
+                (20, "2002", "West Store", 900, True, False)],
+        store_warehouses=[(10, 100, True, False), (20, 200, True, False)],
+        locations=[("1001", "TEST STORE", "Victoria", "VIC", "Australia/Melbourne"),
+                   ("2002", "WEST STORE", "Western Australia", "WA", "Australia/Perth")])
+    week = (cons.fiscal_week_labels(t).where(F.col("date") == dt.date(2024, 1, 15))
+            .first()["fy_pw"])
+    rows = {(r["store_no"], r["local_weekday"], r["local_hour"]):
+            (r["fy_pw"], r["consignments"], r["units_assigned"], r["units_completed"])
+            for r in picking.store_hourly_pick_load(t).collect()}
+    # Melbourne 09:xx Monday; Perth is three hours behind Melbourne in summer,
+    # so 01:30 Monday in Melbourne is 22:30 Sunday at the Perth store.
+    assert rows == {("1001", 1, 9): (week, 2, 6, 4), ("2002", 0, 22): (week, 1, 0, 0)}
