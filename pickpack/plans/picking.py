@@ -55,19 +55,24 @@ def _line_prices(t: Tables, since, until, completed_orders: bool, with_product:
     ``with_product`` adds the SKU and catalogue version; product keys are
     unique, so leaving the lookup out changes no other column.
     """
+    # Repeated rows are dropped on each side before the join; the distinct
+    # rows of the join are the same, and an order with very many lines is
+    # spread by line before it meets its order, so adaptive execution can
+    # split it.
     orders = (live(t.sales_orders).where(rules.is_original())
               .select(F.col("pk").alias("ord_pk"), F.col("code").alias("ord_no"),
-                      "subtotal", "total_discounts"))
+                      "subtotal", "total_discounts").distinct())
     if completed_orders:
+        # One row per order, combined map-side, however many consignments it has.
         done = (live(t.consignments).where(_completed_window(since, until))
-                .select(F.col("order_pk").alias("done_order_pk")))
+                .select(F.col("order_pk").alias("done_order_pk")).distinct())
         orders = orders.join(done, orders["ord_pk"] == done["done_order_pk"], "left_semi")
     lines = live(t.order_lines).select(
-        F.col("pk").alias("oren_pk"), "order_pk", "product_pk", "quantity", "total_price")
+        F.col("pk").alias("oren_pk"), "order_pk", "product_pk", "quantity", "total_price"
+    ).distinct()
     priced = (lines.join(orders, lines["order_pk"] == orders["ord_pk"], "inner")
               .select("ord_pk", "ord_no", "oren_pk", "product_pk", "quantity", "total_price",
-                      "subtotal", "total_discounts")
-              .distinct())
+                      "subtotal", "total_discounts"))
     if with_product:
         # Product keys are unique, so looking the product up after removing
         # repeated lines gives the same rows as before, on fewer rows.
