@@ -7,6 +7,8 @@ instant the extracts were taken, unless an ``as_of`` is passed.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pickpack import config
@@ -277,8 +279,6 @@ def refresh_reports_job(spark: SparkSession, path: str, as_of=AS_OF, target: str
     a folder per input snapshot below the shared folder; reruns resume."""
     from pickpack.plans import refresh
 
-    import hashlib
-
     snapshot = hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
     folder = target or f"{shared_folder(spark)}/reports/{snapshot}"
     return refresh.refresh_reports(load_tables(spark, path), folder, as_of)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -82,7 +83,8 @@ class _Bronze:
         path = f"{self.folder}/{name}"
         try:
             return self.spark.read.schema(SCHEMAS[name]).parquet(path)
-        except Exception:
+        except AnalysisException:
+            # Nothing has landed yet.
             return self.spark.createDataFrame([], SCHEMAS[name])
 
 
