@@ -1,0 +1,49 @@
+"""Joins that keep hot keys out of the shuffle.
+
+Adaptive execution splits a skewed sort-merge join only when both sides
+arrive straight from a shuffle. After a side has been made distinct or
+semi-joined on the join key, Spark reuses that partitioning and a key that
+holds a large share of the rows stays in one task. :func:`split_hot_join`
+finds such keys first and joins their rows by broadcast instead.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pickpack import config
+from pickpack.sources.tables import Tables
+
+
+def split_hot_join(t: Tables, name: str, big: DataFrame, small: DataFrame, big_key: str,
+                   small_key: str, hot_rows: int | None = None,
+                   max_hot_keys: int = 10_000, max_hot_rows: int = 1_000_000) -> DataFrame:
+    """Inner join of ``big`` and ``small`` on ``big_key == small_key``.
+
+    Keys with more than ``hot_rows`` rows in ``big`` are hot. When there are
+    at most ``max_hot_keys`` of them and ``small`` holds at most
+    ``max_hot_rows`` rows for them (both proven by bounded counts), the hot
+    rows of ``big`` are joined to a broadcast of those rows of ``small``,
+    spread over all tasks, and only the other keys are shuffled. Without
+    hot keys, or beyond those bounds, it is a plain join. Either way the
+    result is the same rows. Finding the hot keys costs one aggregation of
+    ``big`` by key, combined map-side.
+    """
+    hot_rows = config.HOT_KEY_ROWS if hot_rows is None else hot_rows
+    hot = (big.groupBy(big_key).count().where(F.col("count") > hot_rows)
+           .select(F.col(big_key).alias("_hot_key")))
+    t.prove([(f"{name}:no_hot_keys", hot, 0), (f"{name}:hot_keys", hot, max_hot_keys)])
+    if t.is_small(f"{name}:no_hot_keys", hot, 0) or not t.is_small(f"{name}:hot_keys", hot,
+                                                                    max_hot_keys):
+        return big.join(small, big[big_key] == small[small_key], "inner")
+    hot = F.broadcast(hot)
+    hot_small = small.join(hot, small[small_key] == hot["_hot_key"], "left_semi")
+    if not t.is_small(f"{name}:hot_rows", hot_small, max_hot_rows):
+        return big.join(small, big[big_key] == small[small_key], "inner")
+    hot_big = big.join(hot, big[big_key] == hot["_hot_key"], "left_semi")
+    cold_big = big.join(hot, big[big_key] == hot["_hot_key"], "left_anti")
+    hot_part = hot_big.join(F.broadcast(hot_small), hot_big[big_key] == hot_small[small_key],
+                            "inner")
+    cold_part = cold_big.join(small, cold_big[big_key] == small[small_key], "inner")
+    return cold_part.unionByName(hot_part)

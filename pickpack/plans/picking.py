@@ -22,6 +22,7 @@ from pickpack.operators.dimensions import (
     enum_codes,
     store_path,
 )
+from pickpack.operators.skew import split_hot_join
 from pickpack.operators.versions import live
 from pickpack.sources.tables import Tables
 
@@ -55,10 +56,9 @@ def _line_prices(t: Tables, since, until, completed_orders: bool, with_product:
     ``with_product`` adds the SKU and catalogue version; product keys are
     unique, so leaving the lookup out changes no other column.
     """
-    # Repeated rows are dropped on each side before the join; the distinct
-    # rows of the join are the same, and an order with very many lines is
-    # spread by line before it meets its order, so adaptive execution can
-    # split it.
+    # Repeated rows are dropped on each side before the join (the distinct
+    # rows of the join are the same), and an order with very many lines is
+    # joined by broadcast instead of landing in one task.
     orders = (live(t.sales_orders).where(rules.is_original())
               .select(F.col("pk").alias("ord_pk"), F.col("code").alias("ord_no"),
                       "subtotal", "total_discounts").distinct())
@@ -70,7 +70,7 @@ def _line_prices(t: Tables, since, until, completed_orders: bool, with_product:
     lines = live(t.order_lines).select(
         F.col("pk").alias("oren_pk"), "order_pk", "product_pk", "quantity", "total_price"
     ).distinct()
-    priced = (lines.join(orders, lines["order_pk"] == orders["ord_pk"], "inner")
+    priced = (split_hot_join(t, "order_lines", lines, orders, "order_pk", "ord_pk")
               .select("ord_pk", "ord_no", "oren_pk", "product_pk", "quantity", "total_price",
                       "subtotal", "total_discounts"))
     if with_product:

@@ -94,6 +94,12 @@ class Tables:
         for k, _, b in todo:
             self._bounded[k] = counts.get(k, 0) <= b
 
+    def is_small(self, key: str, df: DataFrame, max_rows: int) -> bool:
+        """Whether ``df`` provably holds at most ``max_rows`` rows (checked
+        once per bundle and key, reading at most ``max_rows + 1`` rows)."""
+        self.prove([(key, df, max_rows)])
+        return self._bounded[key]
+
     def small(self, key: str, df: DataFrame, max_rows: int | None = None) -> DataFrame:
         """Mark ``df`` for broadcast when it provably holds at most ``max_rows`` rows.
 

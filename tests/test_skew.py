@@ -9,7 +9,8 @@ the fact joins are sort-merge joins that adaptive execution may split.
 
 import pytest
 
-from pickpack import load_tables
+from pickpack import Tables, config, load_tables
+from pickpack.operators.skew import split_hot_join
 from pickpack.plans import consignments as cons_plans
 from pickpack.plans import consignments_sql, picking, picking_sql, service, service_sql
 from tests.builders import build, con_line, consignment, line, order
@@ -52,7 +53,9 @@ def hot_folder(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def skewed(spark):
+def skewed(spark, monkeypatch):
+    # Low enough that the hot order is joined by broadcast.
+    monkeypatch.setattr(config, "HOT_KEY_ROWS", 50)
     before = {k: spark.conf.get(k) for k in SETTINGS}
     for k, v in SETTINGS.items():
         spark.conf.set(k, v)
@@ -79,3 +82,18 @@ def test_hot_order_results_are_exact(spark, hot_folder, skewed, report, sql):
     assert got
     problems = diff(got, expected)
     assert not problems, "\n".join(problems)
+
+
+@pytest.mark.parametrize("hot_rows", [0, 5, 1000])
+def test_split_hot_join_equals_plain_join(spark, skewed, hot_rows):
+    big = spark.createDataFrame(
+        [(1, i) for i in range(300)] + [(k, 0) for k in range(2, 40)] + [(None, 7), (99, 1)],
+        "k long, v long")
+    small = spark.createDataFrame(
+        [(1, "a"), (1, "b")] + [(k, str(k)) for k in range(2, 30)] + [(None, "n")],
+        "sk long, w string")
+    t = Tables(spark, {})
+    got = split_hot_join(t, "check", big, small, "k", "sk", hot_rows=hot_rows)
+    want = big.join(small, big["k"] == small["sk"], "inner")
+    assert got.columns == want.columns
+    assert sorted(rows_of_spark(got)) == sorted(rows_of_spark(want))
