@@ -7,9 +7,11 @@ in all values of a band are candidates, and candidates are confirmed on their
 full sets.
 
 Groups of copies can be very large, so pairs are not listed within a bucket.
-Equal sets count as one document from the start. In each bucket all members are first compared with
-one of them; only members that this leaves in different groups are then compared
-with each other.
+Equal sets count as one document from the start, and in each bucket all
+members are first compared with one of them. Where this leaves members of one
+bucket in different groups, a join on each document's rarest runs finds the
+links that are still missing: two sets as similar as required must share one
+of these.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pickpack.llm.components import components
@@ -114,6 +116,29 @@ def _sizes_fit(a: str, b: str) -> Column:
     return 100 * F.least(a, b) >= SIMILARITY * F.greatest(a, b)
 
 
+def _across(sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of ``sets`` (doc_id, runs, component) from different components that may be similar enough.
+
+    All sets list their runs from the rarest to the most frequent. Where the
+    first run that two sets share stands, both must have enough runs left for
+    the whole overlap. Most documents that share only a frequent text fail
+    this, as their own runs come first.
+    """
+    runs = written(sets.select("doc_id", "component", F.size("runs").alias("n"), F.explode("runs").alias("run")), "runs")
+    shared = runs.groupBy("run").agg(F.count("*").alias("documents"), F.min("component").alias("low"), F.max("component").alias("high"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("documents", "run"))
+    early = runs.join(shared, "run").withColumn("left", F.col("n") + 1 - place) \
+        .where((F.col("low") < F.col("high")) & (100 * F.col("left") >= SIMILARITY * F.col("n")))
+    early = written(early.select("run", "doc_id", "component", "n", "left"), "rarest-runs")
+    one, other = (early.select("run", *(F.col(c).alias(f"{c}_{s}") for c in early.columns[1:])) for s in "ab")
+    one = one.where((100 + SIMILARITY) * F.col("left_a") >= 2 * SIMILARITY * F.col("n_a"))  # the smaller set of a pair
+    overlap = SIMILARITY * (F.col("n_a") + F.col("n_b"))
+    return one.join(other, "run").where(
+        (F.col("component_a") != F.col("component_b")) & (F.col("n_a") <= F.col("n_b"))
+        & ((100 + SIMILARITY) * F.col("left_a") >= overlap) & ((100 + SIMILARITY) * F.col("left_b") >= overlap)
+    ).select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Group of each row of ``docs`` (doc_id, text; other columns ignored).
 
@@ -138,17 +163,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = written(_confirmed(rays.select(F.col("doc_id").alias("a"), F.col("center").alias("b")).distinct(), sets), "links")
     groups = components(links)
 
-    # Buckets whose members lie in different groups by now: compare across groups.
-    grouped = members.select("key", "doc_id", "n").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
+    # Members that share a bucket and yet lie in different groups by now.
+    grouped = members.select("key", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
         .withColumn("component", F.coalesce("component", "doc_id"))
     mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")) \
         .where("low < high and size > 2").select("key")
-    rest = written(grouped.join(mixed, "key").join(firsts.select("doc_id", "bands"), "doc_id"), "mixed-buckets")
-    one, other = (rest.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "n", "component", "bands"))) for s in "ab")
-    across = one.join(other, "key").where(
-        (F.col("component_a") < F.col("component_b")) & _sizes_fit("n_a", "n_b")
-        & (F.size(F.array_intersect("bands_a", "bands_b")) > 1))
-    more = _confirmed(across.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct(), sets)
+    apart = grouped.join(mixed, "key").select("doc_id", "component").distinct()
+    more = _confirmed(_across(sets.join(apart, "doc_id")), sets)
     groups = components(links.unionByName(more))
 
     found = signed.select("doc_id", *identity).join(different, identity, "left") \
