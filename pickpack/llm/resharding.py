@@ -37,10 +37,13 @@ def least_cost_transfers(sizes: np.ndarray, capacities: np.ndarray, costs: np.nd
     flow = np.zeros(costs.shape, np.int64)
     while left.any():
         to_old = np.where(left > 0, 0.0, np.inf)
-        came_from = np.full(len(left), -1)
-        while True:
-            to_new = (to_old[:, None] + costs).min(axis=0)
-            via_old = (to_old[:, None] + costs).argmin(axis=0)
+        to_new = np.full(len(room), np.inf)
+        came_from, via_old = np.full(len(left), -1), np.full(len(room), -1)
+        while True:  # a step is kept only if it shortens the way, so equal costs make no circles
+            ways = to_old[:, None] + costs
+            closer = ways.min(axis=0) < to_new - 1e-9
+            via_old[closer] = ways.argmin(axis=0)[closer]
+            to_new[closer] = ways.min(axis=0)[closer]
             back = np.where(flow > 0, to_new[None, :] - costs, np.inf)
             shorter = back.min(axis=1) < to_old - 1e-9
             if not shorter.any():
