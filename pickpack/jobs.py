@@ -314,12 +314,10 @@ def open_consignments_live_job(spark: SparkSession, path: str, as_of=AS_OF,
 
     folder = folder or new_folder(spark, "open-consignments")
     t = load_tables(spark, path)
-    q = live_reports.start_open_consignments(
-        t, sources.stream_table(spark, path, "consignments"), f"{folder}/table",
-        f"{folder}/checkpoint", as_of)
+    stream = live_reports.envelope(sources.stream_table(spark, path, "consignments"))
+    q = live_reports.start_incremental(t, stream, live_reports.open_orders_batch, folder, as_of=as_of)
     q.awaitTermination()
-    return spark.read.parquet(f"{folder}/table").select(
-        "fy_pw", "state", "state_abv", "ofc_type", "order_age", "conno")
+    return live_reports.read_result(spark, folder, live_reports.OPEN_ORDERS_SCHEMA)
 
 
 def pick_success_streaming_job(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
@@ -332,7 +330,7 @@ def pick_success_streaming_job(spark: SparkSession, path: str, folder: str | Non
                                    sources.stream_table(spark, path, "consignment_lines"))
     q = live_reports.start_incremental(t, stream, live_reports.pick_success_batch, folder)
     q.awaitTermination()
-    return live_reports.read_result(spark, folder, live_reports.PICK_SUCCESS_COLUMNS)
+    return live_reports.read_result(spark, folder, live_reports.PICK_SUCCESS_SCHEMA)
 
 
 def pickup_sla_streaming_job(spark: SparkSession, path: str, as_of=AS_OF,
@@ -345,4 +343,4 @@ def pickup_sla_streaming_job(spark: SparkSession, path: str, as_of=AS_OF,
     stream = live_reports.envelope(sources.stream_table(spark, path, "consignments"))
     q = live_reports.start_incremental(t, stream, live_reports.pickup_sla_batch, folder, as_of=as_of)
     q.awaitTermination()
-    return live_reports.read_result(spark, folder, live_reports.PICKUP_SLA_COLUMNS)
+    return live_reports.read_result(spark, folder, live_reports.PICKUP_SLA_SCHEMA)

@@ -130,10 +130,10 @@ def store_week_scorecard(pickup: DataFrame, pack: DataFrame, picks: DataFrame,
         F.sum("units_assigned").alias("units_assigned"),
         F.sum("units_completed").alias("units_completed"),
         _sum_sales("wk_net_sales").alias("net_sales"))
-    counted = dispatch.where(known & (F.col("con_count") > 0))
-    p4 = counted.groupBy(*keys).agg(
-        F.count_distinct("con_no").alias("dispatch_counted"),
-        F.count_distinct(F.when(F.col("c_failed_fulfilment_sla") == 1, F.col("con_no")))
+    counted = F.when(F.col("con_count") > 0, F.col("con_no"))
+    p4 = dispatch.where(known).groupBy(*keys).agg(
+        F.count_distinct(counted).alias("dispatch_counted"),
+        F.count_distinct(F.when(F.col("c_failed_fulfilment_sla") == 1, counted))
         .alias("dispatch_breaches"))
     measures = ["pickups_total", "pickups_on_time", "deliveries_total", "deliveries_pass_1day",
                 "units_assigned", "units_completed", "net_sales", "dispatch_counted",

@@ -150,7 +150,7 @@ def validate_inputs(t: Tables, quarantine_path: str | None = None) -> DataFrame:
     failing = _failing_rows(t)
     if quarantine_path is not None:
         failing.write.mode("overwrite").partitionBy("table_name", "rule").parquet(quarantine_path)
-        failing = t.spark.read.parquet(quarantine_path)
+        failing = t.spark.read.schema(failing.schema).parquet(quarantine_path)
     counts = failing.groupBy("table_name", "rule").agg(F.sum("copies").alias("bad_rows"))
     out = validation_rules(t).join(counts, ["table_name", "rule"], "left")
     return out.select("table_name", "rule",

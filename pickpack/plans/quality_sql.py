@@ -1,6 +1,6 @@
 """Reference SQL for the data-quality checks."""
 
-from pickpack.plans.sql_common import live
+from pickpack.plans.consignments_sql import live
 
 CONSIGNMENTS_WITHOUT_STORE_SQL = f"""
 WITH c AS (SELECT DISTINCT pk, code, warehouse_pk FROM consignments c WHERE {live('c')}),

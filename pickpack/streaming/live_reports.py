@@ -1,9 +1,8 @@
 """Reports kept current while consignments (and their lines) stream in.
 
-The open-order list is a stream-static join appended to a file sink. The
-aggregated reports land each micro-batch in bronze tables and then recompute
-only the date partitions of the result that the batch can change, replacing
-them with a dynamic partition overwrite. A replayed batch rewrites the same
+Each micro-batch lands in bronze tables. The open-order list is then computed
+anew; of the aggregated reports, only the date partitions that the batch can
+change, which replace their predecessors. A replayed batch rewrites the same
 bronze folder and the same partitions, so restarts neither lose nor repeat
 rows.
 """
@@ -13,34 +12,18 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from pickpack import config
 from pickpack.functions import rules
-from pickpack.operators.versions import live
+from pickpack.operators.versions import is_live, live
 from pickpack.plans import open_orders, picking, service
 from pickpack.sources.schemas import SCHEMAS
 from pickpack.sources.tables import Tables
 
-# Open-order ageing ---------------------------------------------------------------------
-
-
-def start_open_consignments(t: Tables, consignment_stream: DataFrame, table_path: str,
-                            checkpoint: str, as_of=None, min_year: int = config.OPEN_ORDER_MIN_YEAR,
-                            available_now: bool = True) -> StreamingQuery:
-    """Maintain the open-order ageing list from a stream of consignment
-    versions. Each live, open version adds its rows; stale versions add none."""
-    rows = open_orders.open_order_ageing(t.with_frames(consignments=consignment_stream), as_of,
-                                         min_year)
-    writer = (rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-              .outputMode("append"))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start(table_path)
-
-
 # Incrementally recomputed reports -------------------------------------------------------
 
 _C_COLS = [f.name for f in SCHEMAS["consignments"].fields]
@@ -80,12 +63,27 @@ class _Bronze:
         rows.write.mode("overwrite").parquet(f"{self.folder}/{name}/batch_id={batch_id}")
 
     def read(self, name: str) -> DataFrame:
-        path = f"{self.folder}/{name}"
+        return self._landed(name).drop("batch_id")
+
+    def _landed(self, name: str) -> DataFrame:
+        schema = StructType([*SCHEMAS[name].fields, StructField("batch_id", LongType())])
         try:
-            return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+            return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
         except AnalysisException:
             # Nothing has landed yet.
-            return self.spark.createDataFrame([], SCHEMAS[name])
+            return self.spark.createDataFrame([], schema)
+
+    def newest(self, name: str) -> DataFrame:
+        """Live rows that no later one has replaced.
+
+        Rows of one key that arrive together all count, as does a repeat of
+        one of them; a different live row in a later batch replaces them.
+        """
+        columns = SCHEMAS[name].names
+        arrived = F.min("batch_id").over(Window.partitionBy(*columns))
+        last = F.max("arrived").over(Window.partitionBy("pk"))
+        return self._landed(name).where(is_live()).withColumn("arrived", arrived).withColumn("last", last) \
+            .where("arrived = last").select(*columns)
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition: str):
@@ -129,14 +127,24 @@ def pickup_sla_batch(t: Tables, bronze: _Bronze, batch: DataFrame, batch_id: int
     dates of the new rows can change."""
     new_c = _unwrap(batch, "c", "c_", _C_COLS)
     bronze.land("consignments", new_c, batch_id)
-    cons = bronze.read("consignments")
+    cons = bronze.newest("consignments")
+    touched = bronze.read("consignments").join(new_c.select("pk").distinct(), "pk", "left_semi")
     days = t.small(f"touched_sent_days_{batch_id}",
-                   new_c.select(F.col("sent_ts").cast("date").alias("day")).distinct(), 100_000)
+                   touched.select(F.col("sent_ts").cast("date").alias("day")).distinct(), 100_000)
     day_cons = cons.join(days, F.col("sent_ts").cast("date") == days["day"], "left_semi")
     out = service.pickup_sla(t.with_frames(consignments=day_cons), as_of)
     _overwrite_partitions(out, result_path, "stw_date")
 
 
+def open_orders_batch(t: Tables, bronze: _Bronze, batch: DataFrame, batch_id: int,
+                      result_path: str, as_of=None, min_year: int = config.OPEN_ORDER_MIN_YEAR):
+    """Apply one micro-batch to the list of open consignments: new ones join
+    it, and those that a later version closes or cancels leave it."""
+    bronze.land("consignments", _unwrap(batch, "c", "c_", _C_COLS), batch_id)
+    current = t.with_frames(consignments=bronze.newest("consignments"))
+    open_orders.open_order_ageing(current, as_of, min_year).write.mode("overwrite").parquet(result_path)
+
+
 def start_incremental(t: Tables, stream: DataFrame, apply_batch, folder: str,
                       available_now: bool = True, **params) -> StreamingQuery:
     """Run ``apply_batch`` over each micro-batch of ``stream``. Bronze
@@ -155,11 +163,16 @@ def start_incremental(t: Tables, stream: DataFrame, apply_batch, folder: str,
     return writer.start()
 
 
-PICK_SUCCESS_COLUMNS = ["fy_pw", "fk_created_date", "state", "state_abv", "store_no", "ofc_type",
-                        "consignments", "units_assigned", "units_completed", "wk_net_sales"]
-PICKUP_SLA_COLUMNS = ["fy_pw", "stw_date", "total_con_count", "state_name", "location_code",
-                      "location_name", "sla_achieved_count"]
+PICK_SUCCESS_SCHEMA = ("fy_pw string, fk_created_date date, state string, state_abv string, store_no string, ofc_type string, "
+                       "consignments long, units_assigned long, units_completed long, wk_net_sales double")
+PICKUP_SLA_SCHEMA = ("fy_pw string, stw_date date, total_con_count long, state_name string, location_code string, "
+                     "location_name string, sla_achieved_count long")
+OPEN_ORDERS_SCHEMA = "fy_pw string, state string, state_abv string, ofc_type string, order_age int, conno string"
 
 
-def read_result(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/result").select(*columns)
+def read_result(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The report as of the last batch; empty if no row has qualified or arrived yet."""
+    try:
+        return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/result")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)

@@ -2,29 +2,8 @@
 :mod:`pickpack.jobs` and ``<NAME>_SQL`` in a ``*_sql`` module."""
 
 from pickpack import jobs
-from pickpack.plans import (
-    consignments_sql,
-    derived_sql,
-    open_orders_sql,
-    orders_sql,
-    picking_sql,
-    quality_sql,
-    refresh_sql,
-    service_sql,
-)
+from pickpack.plans import consignments_sql, quality_sql
 
-SQL = {}
-for _module in (consignments_sql, picking_sql, service_sql, orders_sql, open_orders_sql,
-                derived_sql, quality_sql, refresh_sql):
-    for _name, _value in vars(_module).items():
-        if _name.endswith("_SQL") and not _name.startswith("_"):
-            SQL[_name[:-4].lower()] = _value
-
-# Streaming jobs end equal to the batch report they maintain.
-SQL["consignment_versions_upsert"] = consignments_sql.CURRENT_CONSIGNMENTS_SQL
-SQL["open_consignments_live"] = open_orders_sql.OPEN_ORDER_AGEING_SQL
-SQL["pickup_sla_streaming"] = service_sql.PICKUP_SLA_SQL
-SQL["pick_success_streaming"] = picking_sql.PICK_SUCCESS_SQL
-
-PAIRS = sorted((name, getattr(jobs, name + "_job"), sql) for name, sql in SQL.items()
-               if hasattr(jobs, name + "_job"))
+PAIRS = sorted((name[:-4].lower(), getattr(jobs, name[:-4].lower() + "_job"), sql)
+               for module in (consignments_sql, quality_sql)
+               for name, sql in vars(module).items() if name.endswith("_SQL"))

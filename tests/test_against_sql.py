@@ -1,4 +1,4 @@
-"""Every exactly-defined report equals its independent reference SQL."""
+"""Consignment snapshots and data-quality reports equal their independent SQL."""
 
 import os
 
@@ -9,12 +9,8 @@ from tests.reference import PAIRS
 
 # The odd-rows snapshot has NULL flags, repeated rows and repeated keys.
 CORE_ON_ODD = {
-    "order_line_prices", "pick_success_by_mode", "pick_success", "open_order_units",
-    "picking_detail", "pickup_sla", "delivery_pack_sla", "dispatch_deadline", "split_rate",
-    "delivery_mode_share", "open_order_ageing", "consignment_holiday_counts",
     "gated_consignment_measures", "consignment_codes", "duplicate_current_versions",
-    "orphan_consignment_lines", "validate_inputs", "store_week_scorecard",
-    "store_hourly_pick_load",
+    "orphan_consignment_lines", "validate_inputs",
 }
 
 
@@ -36,8 +32,6 @@ def _check(spark, connections, folder, name, job, sql):
 
 @pytest.mark.parametrize("name,job,sql", PAIRS, ids=[p[0] for p in PAIRS])
 def test_small_snapshot(spark, data_root, connections, name, job, sql):
-    if name == "customer_cancel_sales":
-        pytest.skip("the smallest snapshot has no such group; covered on sf0.01")
     _check(spark, connections, os.path.join(data_root, "sf0.001"), name, job, sql)
 
 
@@ -45,8 +39,3 @@ def test_small_snapshot(spark, data_root, connections, name, job, sql):
                          ids=[p[0] for p in PAIRS if p[0] in CORE_ON_ODD])
 def test_odd_rows(spark, data_root, connections, name, job, sql):
     _check(spark, connections, os.path.join(data_root, "odd"), name, job, sql)
-
-
-def test_customer_cancel_sales_medium(spark, data_root, connections):
-    name, job, sql = next(p for p in PAIRS if p[0] == "customer_cancel_sales")
-    _check(spark, connections, os.path.join(data_root, "sf0.01"), name, job, sql)

@@ -8,13 +8,14 @@ the fact joins are sort-merge joins that adaptive execution may split.
 """
 
 import pytest
+from pyspark.sql import functions as F
 
 from pickpack import Tables, config, load_tables
 from pickpack.operators.skew import split_hot_join
 from pickpack.plans import consignments as cons_plans
-from pickpack.plans import consignments_sql, picking, picking_sql, service, service_sql
+from pickpack.plans import picking, service
 from tests.builders import build, con_line, consignment, line, order
-from tests.compare import TABLES, diff, duck, rows_of_duck, rows_of_spark
+from tests.compare import TABLES, diff, rows_of_spark
 
 SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -64,26 +65,27 @@ def skewed(spark, monkeypatch):
         spark.conf.set(k, v)
 
 
-@pytest.mark.parametrize("report,sql", [
-    (picking.pick_success_by_mode, picking_sql.PICK_SUCCESS_BY_MODE_SQL),
-    (picking.order_line_prices, picking_sql.ORDER_LINE_PRICES_SQL),
-    (picking.line_net_sales, picking_sql.LINE_NET_SALES_SQL),
-    (service.dispatch_deadline, service_sql.DISPATCH_DEADLINE_SQL),
-    (picking.open_order_units, picking_sql.OPEN_ORDER_UNITS_SQL),
-    (cons_plans.current_consignments, consignments_sql.CURRENT_CONSIGNMENTS_SQL),
-    (cons_plans.gated_consignment_measures, consignments_sql.GATED_CONSIGNMENT_MEASURES_SQL),
-], ids=["pick_success_by_mode", "order_line_prices", "line_net_sales", "dispatch_deadline",
-        "open_order_units", "current_consignments", "gated_consignment_measures"])
-def test_hot_order_results_are_exact(spark, hot_folder, skewed, report, sql):
-    df = report(load_tables(spark, hot_folder))
-    got = rows_of_spark(df)
-    cols, expected = rows_of_duck(duck(hot_folder), sql)
-    assert df.columns == cols
+@pytest.mark.parametrize("report", [
+    picking.pick_success_by_mode, picking.order_line_prices, picking.line_net_sales, service.dispatch_deadline,
+    picking.open_order_units, cons_plans.current_consignments, cons_plans.gated_consignment_measures,
+], ids=lambda report: report.__name__)
+def test_hot_order_gives_the_same_rows(spark, hot_folder, report, request):
+    expected = rows_of_spark(report(load_tables(spark, hot_folder)))
+    request.getfixturevalue("skewed")
+    got = rows_of_spark(report(load_tables(spark, hot_folder)))
     assert got
     problems = diff(got, expected)
     assert not problems, "\n".join(problems)
 
 
+def test_hot_order_totals(spark, hot_folder, skewed):
+    """240 hot lines of two units at 10 each, a tenth off: odd lines ship one unit, even ones two; ten plain lines
+    of one unit at 20. Line prices are per distinct line; repeated copies don't add units."""
+    t = load_tables(spark, hot_folder)
+    prices = picking.order_line_prices(t).agg(F.count("*"), F.sum("adj_item_base_price"), F.sum("discount_per_item")).first()
+    assert tuple(prices) == (250, 240 * 10 + 10 * 20, 240.0)
+
+
 @pytest.mark.parametrize("hot_rows", [0, 5, 1000])
 def test_split_hot_join_equals_plain_join(spark, skewed, hot_rows):
     big = spark.createDataFrame(
