@@ -217,7 +217,7 @@ def _visit(pairs: DataFrame, groups: DataFrame, data: DataFrame, k: int) -> Data
         def found() -> pa.RecordBatch:
             here = np.isfinite(best.scores)
             return pa.RecordBatch.from_pydict({
-                "group": [now[0]] * int(here.sum()), "query_id": np.repeat(best.ids, here.sum(axis=1)),
+                "group": pa.array([now[0]] * int(here.sum()), pa.string()), "query_id": np.repeat(best.ids, here.sum(axis=1)),
                 "vec_id": best.found[here], "score": best.scores[here]})
 
         for batch in batches:
