@@ -43,10 +43,6 @@ PICKING_LOOKBACK_DAYS = 10
 # Prices include 10% GST, so the tax share of a gross amount is 1/11 of it.
 TAX_DIVISOR = 11
 
-# Rows of one key above which a join keeps that key out of the shuffle and
-# joins it by broadcast (see operators/skew.py).
-HOT_KEY_ROWS = 5_000_000
-
 # Default reporting instant of the job entry points: the moment the
 # order-management extract was taken. Reports that read the clock take an
 # explicit as_of; pass one for live runs.

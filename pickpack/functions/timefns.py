@@ -59,11 +59,6 @@ def minutes_between(start, end) -> Column:
     )
 
 
-def days_between(start, end) -> Column:
-    """Midnights crossed from ``start`` to ``end`` (difference of their dates)."""
-    return F.datediff(_c(end).cast("date"), _c(start).cast("date"))
-
-
 def weekday0(ts) -> Column:
     """Day of week with 0 for Sunday through 6 for Saturday."""
     return F.dayofweek(_c(ts)) - 1

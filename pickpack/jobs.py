@@ -3,6 +3,9 @@
 
 Reports that read the clock use :data:`pickpack.config.EXTRACT_AS_OF`, the
 instant the extracts were taken, unless an ``as_of`` is passed.
+
+The core reports are also published as views of their names, and the
+snapshots and shared intermediate results as written tables.
 """
 
 from __future__ import annotations
@@ -13,19 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pickpack import config
 from pickpack.plans import consignments as cons
-from pickpack.plans import approx, derived, open_orders, orders, picking, quality, service
-from pickpack.sources.sinks import new_folder, shared_folder
+from pickpack.plans import approx, derived, open_orders, orders, picking, quality, service, views
+from pickpack.sources.sinks import new_folder, publish_table, publish_view, shared_folder
 from pickpack.sources.tables import load_tables
 
 AS_OF = config.EXTRACT_AS_OF
 
 
 def current_orders_job(spark: SparkSession, path: str) -> DataFrame:
-    return cons.current_orders(load_tables(spark, path))
+    return publish_table(cons.current_orders(load_tables(spark, path)), "current_orders")
 
 
 def current_consignments_job(spark: SparkSession, path: str) -> DataFrame:
-    return cons.current_consignments(load_tables(spark, path))
+    return publish_table(cons.current_consignments(load_tables(spark, path)), "current_consignments")
 
 
 def eligible_orders_job(spark: SparkSession, path: str) -> DataFrame:
@@ -65,7 +68,7 @@ def gated_consignment_measures_job(spark: SparkSession, path: str) -> DataFrame:
 
 
 def order_line_prices_job(spark: SparkSession, path: str) -> DataFrame:
-    return picking.order_line_prices(load_tables(spark, path))
+    return publish_view(picking.order_line_prices(load_tables(spark, path)), "order_line_prices")
 
 
 def line_net_sales_job(spark: SparkSession, path: str) -> DataFrame:
@@ -73,11 +76,11 @@ def line_net_sales_job(spark: SparkSession, path: str) -> DataFrame:
 
 
 def pick_success_by_mode_job(spark: SparkSession, path: str) -> DataFrame:
-    return picking.pick_success_by_mode(load_tables(spark, path))
+    return publish_view(picking.pick_success_by_mode(load_tables(spark, path)), "pick_success_by_mode")
 
 
 def pick_success_job(spark: SparkSession, path: str) -> DataFrame:
-    return picking.pick_success(load_tables(spark, path))
+    return publish_view(picking.pick_success(load_tables(spark, path)), "pick_success")
 
 
 def pick_success_period_job(spark: SparkSession, path: str) -> DataFrame:
@@ -85,11 +88,11 @@ def pick_success_period_job(spark: SparkSession, path: str) -> DataFrame:
 
 
 def open_order_units_job(spark: SparkSession, path: str) -> DataFrame:
-    return picking.open_order_units(load_tables(spark, path))
+    return publish_view(picking.open_order_units(load_tables(spark, path)), "open_order_units")
 
 
 def picking_detail_job(spark: SparkSession, path: str, as_of=AS_OF) -> DataFrame:
-    return picking.picking_detail(load_tables(spark, path), as_of=as_of)
+    return publish_table(picking.picking_detail(load_tables(spark, path), as_of=as_of), "picking_detail")
 
 
 def store_hourly_pick_load_job(spark: SparkSession, path: str) -> DataFrame:
@@ -98,11 +101,11 @@ def store_hourly_pick_load_job(spark: SparkSession, path: str) -> DataFrame:
 
 def member_pickup_rollup_job(spark: SparkSession, path: str, as_of=AS_OF) -> DataFrame:
     t = load_tables(spark, path)
-    return picking.member_pickup_rollup(picking.picking_detail(t, as_of=as_of))
+    return publish_view(picking.member_pickup_rollup(picking.picking_detail(t, as_of=as_of)), "member_pickup_rollup")
 
 
 def pickup_sla_job(spark: SparkSession, path: str, as_of=AS_OF) -> DataFrame:
-    return service.pickup_sla(load_tables(spark, path), as_of)
+    return publish_view(service.pickup_sla(load_tables(spark, path), as_of), "pickup_sla")
 
 
 def pickup_sla_period_job(spark: SparkSession, path: str, as_of=AS_OF) -> DataFrame:
@@ -110,7 +113,7 @@ def pickup_sla_period_job(spark: SparkSession, path: str, as_of=AS_OF) -> DataFr
 
 
 def consignment_holiday_counts_job(spark: SparkSession, path: str, as_of=AS_OF) -> DataFrame:
-    return service.consignment_holiday_counts(load_tables(spark, path), as_of)
+    return publish_table(service.consignment_holiday_counts(load_tables(spark, path), as_of), "consignment_holiday_counts")
 
 
 def delivery_pack_durations_job(spark: SparkSession, path: str, as_of=AS_OF) -> DataFrame:
@@ -121,12 +124,12 @@ def delivery_in_flight_age_job(spark: SparkSession, path: str, as_of=AS_OF) -> D
     return service.delivery_in_flight_age(load_tables(spark, path), as_of)
 
 
-def delivery_addresses_job(spark: SparkSession, path: str, as_of=AS_OF) -> DataFrame:
-    return service.delivery_addresses(load_tables(spark, path), as_of)
+def delivery_addresses_job(spark: SparkSession, path: str) -> DataFrame:
+    return service.delivery_addresses(load_tables(spark, path))
 
 
 def delivery_pack_sla_job(spark: SparkSession, path: str, as_of=AS_OF) -> DataFrame:
-    return service.delivery_pack_sla(load_tables(spark, path), as_of)
+    return publish_view(service.delivery_pack_sla(load_tables(spark, path), as_of), "delivery_pack_sla")
 
 
 def dispatch_due_times_job(spark: SparkSession, path: str) -> DataFrame:
@@ -134,7 +137,7 @@ def dispatch_due_times_job(spark: SparkSession, path: str) -> DataFrame:
 
 
 def dispatch_deadline_job(spark: SparkSession, path: str) -> DataFrame:
-    return service.dispatch_deadline(load_tables(spark, path))
+    return publish_view(service.dispatch_deadline(load_tables(spark, path)), "dispatch_deadline")
 
 
 def dispatch_deadline_rolling_job(spark: SparkSession, path: str, as_of=AS_OF) -> DataFrame:
@@ -142,15 +145,19 @@ def dispatch_deadline_rolling_job(spark: SparkSession, path: str, as_of=AS_OF) -
 
 
 def open_order_ageing_job(spark: SparkSession, path: str, as_of=AS_OF) -> DataFrame:
-    return open_orders.open_order_ageing(load_tables(spark, path), as_of)
+    return publish_view(open_orders.open_order_ageing(load_tables(spark, path), as_of), "open_order_ageing")
 
 
 def delivery_mode_share_job(spark: SparkSession, path: str) -> DataFrame:
-    return orders.delivery_mode_share(load_tables(spark, path))
+    return publish_view(orders.delivery_mode_share(load_tables(spark, path)), "delivery_mode_share")
 
 
 def split_rate_job(spark: SparkSession, path: str) -> DataFrame:
-    return orders.split_rate(load_tables(spark, path))
+    return publish_view(orders.split_rate(load_tables(spark, path)), "split_rate")
+
+
+def report_views_job(spark: SparkSession, path: str, as_of=AS_OF) -> DataFrame:
+    return views.report_views(load_tables(spark, path), as_of)
 
 
 # Derived reports ------------------------------------------------------------------
@@ -169,7 +176,7 @@ def delivery_pack_sla_rate_job(spark: SparkSession, path: str, as_of=AS_OF) -> D
 
 
 def dispatch_breach_rate_job(spark: SparkSession, path: str) -> DataFrame:
-    return derived.dispatch_breach_rate(service.dispatch_deadline(load_tables(spark, path)))
+    return derived.dispatch_breach_rate(service.dispatch_rows(load_tables(spark, path)))
 
 
 def delivery_mode_mix_job(spark: SparkSession, path: str) -> DataFrame:
@@ -184,7 +191,7 @@ def store_week_scorecard_job(spark: SparkSession, path: str, as_of=AS_OF) -> Dat
     t = load_tables(spark, path)
     return derived.store_week_scorecard(
         service.pickup_sla(t, as_of), service.delivery_pack_sla(t, as_of),
-        picking.pick_success(t), service.dispatch_deadline(t))
+        picking.pick_success(t), service.dispatch_rows(t))
 
 
 def state_week_scorecard_job(spark: SparkSession, path: str, as_of=AS_OF) -> DataFrame:
@@ -213,7 +220,7 @@ def psr_week_over_week_job(spark: SparkSession, path: str) -> DataFrame:
 
 
 def carrier_dispatch_performance_job(spark: SparkSession, path: str) -> DataFrame:
-    return derived.carrier_dispatch_performance(service.dispatch_deadline(load_tables(spark, path)))
+    return derived.carrier_dispatch_performance(service.dispatch_rows(load_tables(spark, path)))
 
 
 def member_pickup_share_job(spark: SparkSession, path: str, as_of=AS_OF) -> DataFrame:

@@ -24,10 +24,3 @@ def week_recency_rank(df: DataFrame, label: str = "fy_pw", rank: str = "fyp_rank
     ranked = labels.withColumn(
         rank, F.dense_rank().over(Window.orderBy(F.col("_label").desc_nulls_first())))
     return df.join(F.broadcast(ranked), df[label].eqNullSafe(ranked["_label"]), "left").drop("_label")
-
-
-def label_ranks(labels: DataFrame, label: str = "fy_pw") -> DataFrame:
-    """``(label, fyp_rank)`` for a frame of labels."""
-    distinct = labels.select(label).distinct()
-    return distinct.withColumn(
-        "fyp_rank", F.dense_rank().over(Window.orderBy(F.col(label).desc_nulls_first())))

@@ -1,15 +1,13 @@
 """Approximate reports for fast dashboards.
 
-Distinct counts use HyperLogLog++ sketches that merge map-side, so no group is
-ever gathered whole. Groups whose estimate is small are recounted exactly, so
-small counts are always exact.
+Distinct counts use theta sketches that merge map-side, so no group is ever
+gathered whole. A sketch holds its first values as they are, so small counts
+are always exact.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pickpack import config
@@ -17,54 +15,32 @@ from pickpack.functions import timefns
 from pickpack.operators.dimensions import attach_week, store_path
 from pickpack.operators.ranking import week_recency_rank
 from pickpack.plans import orders, service
-from pickpack.sources.sinks import materialize
 from pickpack.sources.tables import Tables
 
-RELATIVE_SD = 0.01
-# Groups estimated below this are recounted exactly. With a 1% relative
-# standard deviation no group with fewer than 100 distinct values is
-# estimated anywhere near it.
-EXACT_BELOW = 200
+#: Logarithm of the values a sketch holds; up to about that many, counts are exact.
+SKETCH_SIZE_LOG = 14
 
 
-def approx_distinct_counts(t: Tables, rows: DataFrame, keys: list[str],
-                           counted: dict[str, str], name: str) -> DataFrame:
-    """Per group of ``keys``: for each ``out: column`` in ``counted`` the
-    approximate distinct count of ``column``, exact for small groups."""
-    # The sketches give one row per group; written once, they are read both
-    # to pick the small groups and to take the estimates.
-    approx = materialize(rows.groupBy(*keys).agg(*[
-        F.approx_count_distinct(col, RELATIVE_SD).alias(out) for out, col in counted.items()]),
-        f"approx-{name}")
-    small_cond = reduce(lambda a, b: a | b, [F.col(out) < EXACT_BELOW for out in counted])
-    small = t.small(f"{name}_small_groups",
-                    approx.where(small_cond).select(*[F.col(k).alias(f"_s_{k}") for k in keys]),
-                    100_000)
-    match = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(small[f"_s_{k}"]) for k in keys])
-    exact = rows.join(small, match, "left_semi").groupBy(*keys).agg(*[
-        F.count_distinct(col).alias(f"_x_{out}") for out, col in counted.items()])
-    ex = exact.select(*[F.col(k).alias(f"_e_{k}") for k in keys],
-                      *[f"_x_{out}" for out in counted])
-    match = reduce(lambda a, b: a & b, [approx[k].eqNullSafe(ex[f"_e_{k}"]) for k in keys])
-    joined = approx.join(ex, match, "left")
-    return joined.select(*keys, *[F.coalesce(F.col(f"_x_{out}"), F.col(out)).alias(out)
-                                  for out in counted])
+def _approx_distinct(column: str) -> Column:
+    """Distinct non-NULL values of ``column``, estimated beyond 2 ** SKETCH_SIZE_LOG with an error below 1 %."""
+    # Hashed, as a sketch passes over empty strings.
+    value = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+    return F.theta_sketch_estimate(F.theta_sketch_agg(value, SKETCH_SIZE_LOG))
 
 
 def approx_delivery_mode_share(t: Tables, since=config.DEFAULT_SINCE) -> DataFrame:
     """Delivery mode share with approximate distinct counts."""
     rows = orders.mode_share_rows(t, since)
-    out = approx_distinct_counts(t, rows, ["fy_pw", "delivery_mode"],
-                                 {"count_ord_no": "ord_no", "count_con_no": "con_no"},
-                                 "mode_share")
+    out = rows.groupBy("fy_pw", "delivery_mode").agg(
+        _approx_distinct("ord_no").alias("count_ord_no"), _approx_distinct("con_no").alias("count_con_no"))
     return out.select("fy_pw", "count_ord_no", "count_con_no", "delivery_mode")
 
 
 def approx_split_rate(t: Tables, since=config.DEFAULT_SINCE) -> DataFrame:
     """Split rate per fiscal week with approximate distinct counts."""
     rows = orders.split_rows(t, since)
-    out = approx_distinct_counts(t, rows, orders.SPLIT_KEYS,
-                                 {"ordno": "ord_no", "conno": "con_no"}, "split_rate")
+    out = rows.groupBy(*orders.SPLIT_KEYS).agg(
+        _approx_distinct("ord_no").alias("ordno"), _approx_distinct("con_no").alias("conno"))
     out = out.withColumn("splits", F.try_divide(F.col("conno").cast("double"),
                                                 F.col("ordno").cast("double")))
     out = week_recency_rank(out, per_week=True)
@@ -84,9 +60,11 @@ def pack_time_percentiles(t: Tables, accuracy: int = 10_000) -> DataFrame:
     d = d.withColumn("minutes", timefns.minutes_between("sent_ts", "packed_ts"))
     d = d.join(store_path(t).select("warehouse_pk", "store_no"), "warehouse_pk", "inner")
     d = attach_week(d, t, "packed_ts")
-    d = d.select("fy_pw", "store_no", "consignment_pk", "minutes").distinct()
+    # A consignment rarely has more than one pack time; its first one counts it.
+    d = d.groupBy("fy_pw", "store_no", "consignment_pk").agg(F.collect_set("minutes").alias("minutes"))
+    d = d.select("fy_pw", "store_no", "consignment_pk", F.posexplode_outer("minutes").alias("place", "minutes"))
     agg = d.groupBy("fy_pw", "store_no").agg(
-        F.count_distinct("consignment_pk").alias("consignments"),
+        F.count(F.when(F.coalesce("place", F.lit(0)) == 0, F.col("consignment_pk"))).alias("consignments"),
         F.percentile_approx("minutes", [0.5, 0.9], accuracy).alias("_p"))
     return agg.select("fy_pw", "store_no", "consignments",
                       F.col("_p")[0].cast("long").alias("p50_minutes"),

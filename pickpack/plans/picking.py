@@ -1,10 +1,9 @@
 """Order-line prices and the pick-success family of reports.
 
-All of them start from the same join skeleton: priced order lines, the live
-consignments of the same order, and the consignment lines that tie one of each
-together. Consignment lines are joined to their consignment first and then to
-the priced line on both the line key and the order key, so an order's lines
-are never paired with all of its consignments.
+The pick-success reports start from the consignments in their window, so no
+other order is priced. The order's amounts are joined to the consignment, then
+its consignment lines, and last the order lines on both the line key and the
+order key, so an order's lines are never paired with all of its consignments.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from pickpack.operators.dimensions import (
     enum_codes,
     store_path,
 )
-from pickpack.operators.skew import split_hot_join
+from pickpack.operators.fresh_join import fresh_join
 from pickpack.operators.versions import live
 from pickpack.sources.tables import Tables
 
@@ -37,6 +36,37 @@ def _completed_window(since=None, until=None):
     return cond
 
 
+def _original_orders(t: Tables) -> DataFrame:
+    """Distinct live original orders with the amounts that prices depend on."""
+    return (live(t.sales_orders).where(rules.is_original())
+            .select(F.col("pk").alias("ord_pk"), F.col("code").alias("ord_no"),
+                    "subtotal", "total_discounts").distinct())
+
+
+def _completed_orders(t: Tables, since, until=None) -> DataFrame:
+    """Those original orders with a live consignment completed in the window."""
+    # One row per order, combined map-side, however many consignments it has.
+    done = (live(t.consignments).where(_completed_window(since, until))
+            .select(F.col("order_pk").alias("ord_pk")).distinct())
+    return _original_orders(t).join(done, "ord_pk", "left_semi")
+
+
+def _distinct_lines(t: Tables) -> DataFrame:
+    """Distinct live order lines; repeated copies of a line are priced once."""
+    return live(t.order_lines).select(
+        F.col("pk").alias("oren_pk"), F.col("order_pk").alias("line_order_pk"), "product_pk",
+        F.col("quantity").alias("ordered_quantity"), "total_price").distinct()
+
+
+def _unit_price():
+    return rules.unit_price("total_price", "ordered_quantity").alias("adj_item_base_price")
+
+
+def _unit_discount():
+    return rules.prorated_discount("total_discounts", "subtotal", "total_price",
+                                   "ordered_quantity").alias("discount_per_item")
+
+
 def order_line_prices(t: Tables, since=config.DEFAULT_SINCE, until=None) -> DataFrame:
     """Unit price and prorated unit discount of every live order line whose
     live original order has a live consignment completed in the window.
@@ -44,87 +74,51 @@ def order_line_prices(t: Tables, since=config.DEFAULT_SINCE, until=None) -> Data
     Fraud is not tested here. The products lookup is a left join, so lines of
     unknown products keep NULL SKU and catalogue version.
     """
-    return _line_prices(t, since, until, completed_orders=True, with_product=True)
-
-
-def _line_prices(t: Tables, since, until, completed_orders: bool, with_product: bool) -> DataFrame:
-    """Distinct priced lines of live original orders.
-
-    ``completed_orders`` keeps only orders with a live consignment completed
-    in the window; this semi join shrinks the lines before they are made
-    distinct and shuffled, which matters when the history is long.
-    ``with_product`` adds the SKU and catalogue version; product keys are
-    unique, so leaving the lookup out changes no other column.
-    """
-    # Repeated rows are dropped on each side before the join (the distinct
-    # rows of the join are the same), and an order with very many lines is
-    # joined by broadcast instead of landing in one task.
-    orders = (live(t.sales_orders).where(rules.is_original())
-              .select(F.col("pk").alias("ord_pk"), F.col("code").alias("ord_no"),
-                      "subtotal", "total_discounts").distinct())
-    if completed_orders:
-        # One row per order, combined map-side, however many consignments it has.
-        done = (live(t.consignments).where(_completed_window(since, until))
-                .select(F.col("order_pk").alias("done_order_pk")).distinct())
-        orders = orders.join(done, orders["ord_pk"] == done["done_order_pk"], "left_semi")
-    lines = live(t.order_lines).select(
-        F.col("pk").alias("oren_pk"), "order_pk", "product_pk", "quantity", "total_price"
-    ).distinct()
-    priced = (split_hot_join(t, "order_lines", lines, orders, "order_pk", "ord_pk")
-              .select("ord_pk", "ord_no", "oren_pk", "product_pk", "quantity", "total_price",
-                      "subtotal", "total_discounts"))
-    if with_product:
-        # Product keys are unique, so looking the product up after removing
-        # repeated lines gives the same rows as before, on fewer rows.
-        products = t.small("products", t.products.select(
-            F.col("pk").alias("_product_pk"), F.trim("code").alias("sku_no"), "catalog_version"))
-        priced = priced.join(products, priced["product_pk"] == products["_product_pk"], "left")
-    else:
-        priced = priced.select("*", F.lit(None).cast("string").alias("sku_no"),
-                               F.lit(None).cast("string").alias("catalog_version"))
+    priced = fresh_join(_distinct_lines(t), _completed_orders(t, since, until),
+                        "line_order_pk", "ord_pk")
+    # Product keys are unique, so looking the product up after removing
+    # repeated lines gives the same rows as before, on fewer rows.
+    products = t.small("products", t.products.select(
+        F.col("pk").alias("_product_pk"), F.trim("code").alias("sku_no"), "catalog_version"))
+    priced = priced.join(products, priced["product_pk"] == products["_product_pk"], "left")
     return priced.select(
         "ord_pk", "ord_no", "sku_no", "catalog_version", "oren_pk",
-        F.col("product_pk").alias("oren_p_product"),
-        rules.unit_price("total_price", "quantity").alias("adj_item_base_price"),
-        F.col("quantity").alias("oren_p_quantity"),
+        F.col("product_pk").alias("oren_p_product"), _unit_price(),
+        F.col("ordered_quantity").alias("oren_p_quantity"),
         F.col("total_discounts").alias("ord_p_total_discounts"),
-        F.col("subtotal").alias("ord_p_subtotal"),
-        rules.prorated_discount("total_discounts", "subtotal", "total_price", "quantity")
-        .alias("discount_per_item"))
+        F.col("subtotal").alias("ord_p_subtotal"), _unit_discount())
 
 
-def _joined_line_prices(t: Tables, since, until=None) -> DataFrame:
-    """Line prices for the pick-success reports, which use neither the SKU
-    nor the catalogue version and so skip the product lookup."""
-    return _line_prices(t, since, until, completed_orders=True, with_product=False)
+def _priced_consignment_lines(t: Tables, consignments: DataFrame) -> DataFrame:
+    """Consignment lines of ``consignments`` with the price of their order line.
 
-
-def _priced_consignment_lines(t: Tables, line_prices: DataFrame, consignments: DataFrame) -> DataFrame:
-    """Consignment lines of ``consignments`` matched to their priced order line
-    of the same order. Every joined row is kept."""
+    ``consignments`` carries its order's subtotal and discounts. A line counts
+    only if its order line belongs to the same order. Every joined row is kept.
+    """
     cl = live(t.consignment_lines).select(
         "consignment_pk", "order_line_pk", F.col("quantity").alias("line_qty"), "shipped_quantity")
     x = cl.join(consignments, "consignment_pk", "inner")
-    lp = line_prices.select("ord_pk", "oren_pk", "adj_item_base_price", "discount_per_item")
-    return x.join(lp, (x["order_line_pk"] == lp["oren_pk"]) & (x["order_pk"] == lp["ord_pk"]),
-                  "inner")
+    ol = _distinct_lines(t)
+    x = x.join(ol, (x["order_line_pk"] == ol["oren_pk"]) & (x["order_pk"] == ol["line_order_pk"]),
+               "inner")
+    return x.select(*consignments.columns, "oren_pk", "line_qty", "shipped_quantity",
+                    _unit_price(), _unit_discount())
 
 
-def line_net_sales(t: Tables, line_prices: DataFrame | None = None) -> DataFrame:
+def line_net_sales(t: Tables, since=config.DEFAULT_SINCE) -> DataFrame:
     """Net sales of each consignment line: shipped units times the discounted
     unit price, less the included tax. Repeated joined rows are kept."""
-    lp = line_prices if line_prices is not None else order_line_prices(t)
     c = live(t.consignments).select(F.col("pk").alias("consignment_pk"),
                                     F.col("code").alias("con_no"), "order_pk")
-    x = _priced_consignment_lines(t, lp, c)
+    x = _priced_consignment_lines(t, fresh_join(c, _completed_orders(t, since), "order_pk", "ord_pk"))
     return x.select("consignment_pk", "con_no", "oren_pk", "shipped_quantity",
                     rules.net_sales("shipped_quantity", "adj_item_base_price",
                                     "discount_per_item").alias("net_sales"))
 
 
-def fulfilment_lines(t: Tables, line_prices: DataFrame, since=None, until=None,
-                     drop_fraud: bool = True, started_only: bool = True,
-                     open_only: bool = False, with_mode: bool = False) -> DataFrame:
+def fulfilment_lines(t: Tables, since=None, until=None, drop_fraud: bool = True,
+                     started_only: bool = True, open_only: bool = False,
+                     with_mode: bool = False, original: DataFrame | None = None) -> DataFrame:
     """The joined consignment-line rows behind the pick-success reports.
 
     Live consignments in the completion window with a live status row, their
@@ -132,6 +126,9 @@ def fulfilment_lines(t: Tables, line_prices: DataFrame, since=None, until=None,
     and reject reason over every enumeration version, delivery mode, fiscal
     week of the packed time and the store's location. Each row carries the
     line's units and its net sales in millionths.
+
+    Only lines of ``original`` orders count, by default all live original
+    ones: a consignment in the window already proves that its order has one.
     """
     codes_live = enum_codes(t, True)
     codes_all = enum_codes(t, False)
@@ -153,22 +150,20 @@ def fulfilment_lines(t: Tables, line_prices: DataFrame, since=None, until=None,
     o = live(t.sales_orders)
     if drop_fraud:
         o = o.where(rules.not_fraudulent())
-    o = o.select(F.col("pk").alias("_order_pk"), "delivery_mode_pk", "is_member")
-    c = c.join(o, c["order_pk"] == o["_order_pk"], "inner").drop("_order_pk")
+    o = o.select(F.col("pk").alias("ord_pk"), "delivery_mode_pk", "is_member")
+    o = o.join(_original_orders(t) if original is None else original, "ord_pk", "inner")
+    c = fresh_join(c, o, "order_pk", "ord_pk")
     if with_mode:
         modes = delivery_mode_codes(t)
         c = c.join(modes, c["delivery_mode_pk"] == modes["_mode_pk"], "left").drop("_mode_pk")
 
-    x = _priced_consignment_lines(t, line_prices, c)
+    x = _priced_consignment_lines(t, c)
     x = attach_week(x, t, "packed_ts")
     x = attach_location(x, t, columns=("state_name", "state_code"))
     net = rules.net_sales("shipped_quantity", "adj_item_base_price", "discount_per_item")
     return x.withColumn("net_micros", rules.to_micros(net))
 
 
-_PLACE = ["fy_pw", "state", "state_abv", "store_no", "ofc_type"]
-
-
 def level_one(rows: DataFrame, extra_keys: list[str], with_sales: bool = True) -> DataFrame:
     """Ungated counts, units and net sales per fiscal week, completion time,
     place, fulfilment type, ``extra_keys``, status and reject reason."""
@@ -206,21 +201,17 @@ def _two_level(rows: DataFrame, extra_keys: list[str], gated: bool, with_sales:
     return level1.groupBy(*out_keys).agg(*aggs)
 
 
-def pick_success_by_mode(t: Tables, line_prices: DataFrame | None = None,
-                         since=config.DEFAULT_SINCE, until=None) -> DataFrame:
+def pick_success_by_mode(t: Tables, since=config.DEFAULT_SINCE, until=None) -> DataFrame:
     """Consignments, units assigned, units completed and net sales per
     completion date, store, fulfilment type and delivery mode."""
-    lp = line_prices if line_prices is not None else _joined_line_prices(t, since, until)
-    rows = fulfilment_lines(t, lp, since=since, until=until, with_mode=True)
+    rows = fulfilment_lines(t, since=since, until=until, with_mode=True)
     return _two_level(rows, ["delivery_mode"], gated=True, with_sales=True)
 
 
-def customer_cancel_sales(t: Tables, line_prices: DataFrame | None = None,
-                          since=config.DEFAULT_SINCE) -> DataFrame:
+def customer_cancel_sales(t: Tables, since=config.DEFAULT_SINCE) -> DataFrame:
     """Level-one pick-success groups cancelled by the customer that still show
     net sales: their units are zeroed by the gating rules, their sales are not."""
-    lp = line_prices if line_prices is not None else _joined_line_prices(t, since)
-    rows = fulfilment_lines(t, lp, since=since, with_mode=True)
+    rows = fulfilment_lines(t, since=since, with_mode=True)
     l1 = level_one(rows, ["delivery_mode"]).where(
         (F.col("reject_reason") == config.CUSTOMER_CANCEL_REASON)
         & F.col("net_micros").isNotNull() & (F.col("net_micros") != 0))
@@ -230,29 +221,27 @@ def customer_cancel_sales(t: Tables, line_prices: DataFrame | None = None,
 
 def pick_success_period(t: Tables, since=config.DEFAULT_SINCE, until="2024-04-28") -> DataFrame:
     """Pick success by mode for a closed range of completion dates."""
-    return pick_success_by_mode(t, None, since=since, until=until)
+    return pick_success_by_mode(t, since=since, until=until)
 
 
-def pick_success(t: Tables, line_prices: DataFrame | None = None,
-                 since=config.DEFAULT_SINCE) -> DataFrame:
+def pick_success(t: Tables, since=config.DEFAULT_SINCE) -> DataFrame:
     """Pick success per completion date, store and fulfilment type."""
-    lp = line_prices if line_prices is not None else _joined_line_prices(t, since)
-    rows = fulfilment_lines(t, lp, since=since, with_mode=False)
+    rows = fulfilment_lines(t, since=since, with_mode=False)
     return _two_level(rows, [], gated=True, with_sales=True)
 
 
-def open_order_units(t: Tables, line_prices: DataFrame | None = None) -> DataFrame:
+def open_order_units(t: Tables, since=config.DEFAULT_SINCE) -> DataFrame:
     """Open consignments and their units per completion date, store and type.
 
-    Counts are not gated and fraud is not tested; only orders that reach the
-    priced lines (an original order with a completed consignment) appear.
+    Counts are not gated and fraud is not tested; only original orders with a
+    consignment completed since ``since`` appear.
     """
-    lp = line_prices if line_prices is not None else order_line_prices(t)
-    rows = fulfilment_lines(t, lp, drop_fraud=False, started_only=False, open_only=True)
+    rows = fulfilment_lines(t, drop_fraud=False, started_only=False, open_only=True,
+                            original=_completed_orders(t, since))
     return _two_level(rows, [], gated=False, with_sales=False)
 
 
-def picking_detail(t: Tables, line_prices: DataFrame | None = None, as_of=None,
+def picking_detail(t: Tables, as_of=None,
                    lookback_days: int = config.PICKING_LOOKBACK_DAYS,
                    since=config.DEFAULT_SINCE) -> DataFrame:
     """Recent pick success per consignment and completion day, with the
@@ -261,9 +250,8 @@ def picking_detail(t: Tables, line_prices: DataFrame | None = None, as_of=None,
     Keeps the joined rows of the pick-success-by-mode report completed on or
     after ``as_of``'s date minus ``lookback_days``.
     """
-    lp = line_prices if line_prices is not None else _joined_line_prices(t, since)
     floor = F.date_sub(timefns.ntz(timefns.resolve_as_of(as_of)).cast("date"), lookback_days)
-    rows = fulfilment_lines(t, lp, since=since, with_mode=True)
+    rows = fulfilment_lines(t, since=since, with_mode=True)
     rows = rows.where(F.col("completed_ts").cast("date") >= floor)
     rows = rows.select(
         "fy_pw", "store_no", F.col("state_name").alias("state"),

@@ -65,6 +65,9 @@ def duplicate_current_versions(t: Tables) -> DataFrame:
     parts = []
     for name in DUPLICATE_TABLES:
         df = live(t.table(name))
+        # Keys are counted first, so only rows of repeated keys are compared in full.
+        repeated = df.groupBy("pk").count().where("count >= 2 and pk is not null").select("pk")
+        df = df.join(repeated, "pk", "left_semi")
         per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
         per_key = per_row.groupBy("pk").agg(F.sum("_n").alias("live_rows"),
                                            F.count(F.lit(1)).alias("distinct_rows"))

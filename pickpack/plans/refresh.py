@@ -65,13 +65,12 @@ def _committed(spark: SparkSession, target: str, as_of_text: str) -> dict[str, t
 
 
 def _build(name: str, t: Tables, inputs: dict[str, DataFrame], as_of_text: str) -> DataFrame:
-    lp = inputs.get("order_line_prices")
     if name == "order_line_prices":
         return picking.order_line_prices(t)
     if name == "consignment_holiday_counts":
         return service.consignment_holiday_counts(t, as_of_text)
     if name == "picking_detail":
-        return picking.picking_detail(t, lp, as_of=as_of_text)
+        return picking.picking_detail(t, as_of=as_of_text)
     if name == "pickup_sla":
         return service.pickup_sla(t, as_of_text)
     if name == "member_pickup_rollup":
@@ -85,11 +84,11 @@ def _build(name: str, t: Tables, inputs: dict[str, DataFrame], as_of_text: str)
     if name == "open_order_ageing":
         return open_orders.open_order_ageing(t, as_of_text)
     if name == "open_order_units":
-        return picking.open_order_units(t, lp)
+        return picking.open_order_units(t)
     if name == "pick_success_by_mode":
-        return picking.pick_success_by_mode(t, lp)
+        return picking.pick_success_by_mode(t)
     if name == "pick_success":
-        return picking.pick_success(t, lp)
+        return picking.pick_success(t)
     if name == "split_rate":
         return orders.split_rate(t)
     raise KeyError(name)

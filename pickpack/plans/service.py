@@ -148,7 +148,7 @@ def delivery_in_flight_age(t: Tables, as_of=None, holiday_counts: DataFrame | No
     return d.select("consignment_pk", "con_no", age.alias("current_age_days")).distinct()
 
 
-def _delivery_rows(t: Tables, holiday_counts: DataFrame) -> DataFrame:
+def _delivery_rows(t: Tables, holiday_counts: DataFrame | None) -> DataFrame:
     """Joined rows of the packing SLA report before grouping: deliveries with
     a live order, a live store path, and live origin and destination
     addresses. Repeated joined rows are kept."""
@@ -169,11 +169,10 @@ def _delivery_rows(t: Tables, holiday_counts: DataFrame) -> DataFrame:
     return d.join(dest, d["shipping_address_pk"] == dest["_dest_pk"], "inner").drop("_dest_pk")
 
 
-def delivery_addresses(t: Tables, as_of=None, holiday_counts: DataFrame | None = None) -> DataFrame:
+def delivery_addresses(t: Tables) -> DataFrame:
     """Origin state and destination state, postcode and suburb of each delivery
     in the packing SLA population; text is copied unchanged."""
-    hc = holiday_counts if holiday_counts is not None else consignment_holiday_counts(t, as_of)
-    return _delivery_rows(t, hc).select(
+    return _delivery_rows(t, None).where(F.col("con_no").isNotNull()).select(
         "consignment_pk", "con_no", "store_no", "from_state", "dest_state", "dest_postcode",
         "dest_suburb").distinct()
 
@@ -237,7 +236,7 @@ DISPATCH_COLUMNS = [
 ]
 
 
-def _dispatch(t: Tables, floor) -> DataFrame:
+def _dispatch_rows(t: Tables, floor) -> DataFrame:
     c = live(t.consignments).where(rules.completed_ts().cast("date") >= floor).select(
         F.col("pk").alias("consignment_pk"), F.col("code").alias("con_no"), "order_pk",
         "warehouse_pk", "status_pk", "type_pk", "carrier", "delivery_cost", "sent_ts",
@@ -267,7 +266,7 @@ def _dispatch(t: Tables, floor) -> DataFrame:
                                F.sum("s").alias("s"))
     con, assigned, completed = rules.gated_counts("ofc_type", "status", None, "n", "q", "s",
                                                   customer_cancel=False)
-    out = agg.select(
+    return agg.select(
         "financial_year", "fy_pw", F.col("location_code").alias("store_no"),
         F.col("location_name").alias("store_name"), "ord_no", "con_no", "carrier",
         F.col("state_code").alias("state"), F.col("sent_ts").alias("stw_date"),
@@ -275,16 +274,25 @@ def _dispatch(t: Tables, floor) -> DataFrame:
         F.col("delivery_cost").alias("con_delivery_cost"), "ofc_type",
         con.alias("con_count"), assigned.alias("wk_p_qty"), completed.alias("wk_s_qty"),
         "stw_tz_adj", "packed_tz_adj", "day_of_wk", "tz_adj_due_ts", "c_failed_fulfilment_sla")
+
+
+def dispatch_rows(t: Tables, since=config.DISPATCH_SINCE) -> DataFrame:
+    """The rows of :func:`dispatch_deadline` without their fiscal week rank, for
+    reports that don't need it. Nothing is written or run."""
+    return _dispatch_rows(t, timefns.date_lit(since))
+
+
+def _ranked(rows: DataFrame) -> DataFrame:
     # The rank depends on the weeks present in the result, so the rows are
     # written once and ranked from the table instead of being computed twice.
-    out = week_recency_rank(materialize(out, "dispatch-deadline"))
+    out = week_recency_rank(materialize(rows, "dispatch-deadline"))
     return out.select(*DISPATCH_COLUMNS).withColumn("fyp_rank", F.col("fyp_rank").cast("int"))
 
 
 def dispatch_deadline(t: Tables, since=config.DISPATCH_SINCE) -> DataFrame:
     """Per consignment completed since ``since``: store-local dispatch due time,
     breach flag and gated units, with the fiscal week rank."""
-    return _dispatch(t, timefns.date_lit(since))
+    return _ranked(dispatch_rows(t, since))
 
 
 def dispatch_deadline_rolling(t: Tables, as_of=None,
@@ -292,4 +300,4 @@ def dispatch_deadline_rolling(t: Tables, as_of=None,
     """The dispatch deadline report over completions of the last
     ``lookback_days`` days before ``as_of``'s date (no upper bound)."""
     floor = F.date_sub(timefns.ntz(timefns.resolve_as_of(as_of)).cast("date"), lookback_days)
-    return _dispatch(t, floor)
+    return _ranked(_dispatch_rows(t, floor))

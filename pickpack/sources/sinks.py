@@ -39,7 +39,12 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     spark = df.sparkSession
     folder = new_folder(spark, purpose)
     df.write.parquet(folder)
-    return spark.read.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+def publish_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once and publish the written table as ``name``."""
+    return publish_view(materialize(df, name.replace("_", "-")), name)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -36,13 +36,6 @@ def check_schema(spark: SparkSession, path: str, name: str) -> None:
         )
 
 
-def read_table(spark: SparkSession, path: str, name: str, check: bool = True) -> DataFrame:
-    """Read one table with its declared schema, checked first with ``check``."""
-    if check:
-        check_schema(spark, path, name)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
-
-
 class Tables:
     """The input DataFrames of one snapshot, plus size-checked broadcast.
 

@@ -114,9 +114,7 @@ def pick_success_batch(t: Tables, bronze: _Bronze, batch: DataFrame, batch_id: i
     days = t.small(f"touched_days_{batch_id}", _completion_dates(cons, touched), 100_000)
     full = t.with_frames(consignments=cons, consignment_lines=lines)
     day_cons = cons.join(days, rules.completed_ts().cast("date") == days["day"], "left_semi")
-    lp = picking.order_line_prices(full, since).join(
-        day_cons.select(F.col("order_pk").alias("ord_pk")).distinct(), "ord_pk", "left_semi")
-    rows = picking.fulfilment_lines(full.with_frames(consignments=day_cons), lp, since=since)
+    rows = picking.fulfilment_lines(full.with_frames(consignments=day_cons), since=since)
     out = picking._two_level(rows, [], gated=True, with_sales=True)
     _overwrite_partitions(out, result_path, "fk_created_date")
 

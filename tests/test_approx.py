@@ -8,10 +8,11 @@ from tests.compare import duck
 
 
 def _within(estimate, exact):
-    if exact < approx.EXACT_BELOW // 2:
+    size = 2 ** approx.SKETCH_SIZE_LOG
+    if exact < size:
         return estimate == exact
     # Four standard deviations of the sketch's relative error.
-    return abs(estimate - exact) <= 4 * approx.RELATIVE_SD * exact + 1
+    return abs(estimate - exact) <= 4 * exact / size ** 0.5
 
 
 def test_approx_mode_share_matches_exact_counts(spark, data_root):

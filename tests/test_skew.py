@@ -10,8 +10,7 @@ the fact joins are sort-merge joins that adaptive execution may split.
 import pytest
 from pyspark.sql import functions as F
 
-from pickpack import Tables, config, load_tables
-from pickpack.operators.skew import split_hot_join
+from pickpack import load_tables
 from pickpack.plans import consignments as cons_plans
 from pickpack.plans import picking, service
 from tests.builders import build, con_line, consignment, line, order
@@ -20,6 +19,8 @@ from tests.compare import TABLES, diff, rows_of_spark
 SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.enabled": "true",
+    # These tables are so small that a step before a join would end in one task, with nothing left to split.
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
@@ -54,9 +55,7 @@ def hot_folder(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def skewed(spark, monkeypatch):
-    # Low enough that the hot order is joined by broadcast.
-    monkeypatch.setattr(config, "HOT_KEY_ROWS", 50)
+def skewed(spark):
     before = {k: spark.conf.get(k) for k in SETTINGS}
     for k, v in SETTINGS.items():
         spark.conf.set(k, v)
@@ -86,16 +85,8 @@ def test_hot_order_totals(spark, hot_folder, skewed):
     assert tuple(prices) == (250, 240 * 10 + 10 * 20, 240.0)
 
 
-@pytest.mark.parametrize("hot_rows", [0, 5, 1000])
-def test_split_hot_join_equals_plain_join(spark, skewed, hot_rows):
-    big = spark.createDataFrame(
-        [(1, i) for i in range(300)] + [(k, 0) for k in range(2, 40)] + [(None, 7), (99, 1)],
-        "k long, v long")
-    small = spark.createDataFrame(
-        [(1, "a"), (1, "b")] + [(k, str(k)) for k in range(2, 30)] + [(None, "n")],
-        "sk long, w string")
-    t = Tables(spark, {})
-    got = split_hot_join(t, "check", big, small, "k", "sk", hot_rows=hot_rows)
-    want = big.join(small, big["k"] == small["sk"], "inner")
-    assert got.columns == want.columns
-    assert sorted(rows_of_spark(got)) == sorted(rows_of_spark(want))
+@pytest.mark.parametrize("report", [picking.order_line_prices, picking.pick_success], ids=lambda report: report.__name__)
+def test_hot_order_is_split(spark, hot_folder, skewed, report):
+    rows = report(load_tables(spark, hot_folder))
+    rows.collect()
+    assert "skew=true" in rows._jdf.queryExecution().executedPlan().toString()
