@@ -69,3 +69,10 @@ def test_benchmark_passages_are_found_and_others_left(spark, table):
     assert {(r.doc_id, r.item_id) for r in find_leaks(table(docs), benchmark).collect()} == {(100, 0), (101, 1)}
     assert find_leaks(table([]), benchmark).collect() == []
     assert find_leaks(table(docs), benchmark.limit(0)).collect() == []
+
+
+def test_benchmark_passage_in_a_third_of_the_documents(spark, table):
+    item = [f"item{i}" for i in range(30)]
+    docs = [(i, " ".join([f"d{i}w{j}" for j in range(60)] + item * (i % 3 == 0) + [f"d{i}v{j}" for j in range(60)])) for i in range(90)]
+    benchmark = spark.createDataFrame([(0, " ".join(item)), (1, "an item that no document holds")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(table(docs), benchmark).collect()} == {(i, 0) for i in range(0, 90, 3)}
