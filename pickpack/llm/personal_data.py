@@ -29,9 +29,9 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _NOT_DIGITS = re.compile(r"[^0-9]+")
 
-#: Letters of other alphabets that look like Latin ones, and the letters they look like.
-LOOK_ALIKES = ("аеорсухіјѕԁһАВЕКМНОРСТХІЈЅοΟΑΒΕΗΙΚΜΝΡΤΥΧ",
-               "aeopcyxijsdhABEKMHOPCTXIJSoOABEHIKMNPTYX")
+#: Letters that look like basic Latin ones, and the letters they look like.
+LOOK_ALIKES = ("аеорсухіјѕԁһАВЕКМНОРСТХІЈЅοΟΑΒΕΗΙΚΜΝΡΤΥΧıİſ",
+               "aeopcyxijsdhABEKMHOPCTXIJSoOABEHIKMNPTYXiIs")
 #: Digits of other scripts: full-width, Arabic-Indic, Persian and Devanagari zero.
 OTHER_ZEROS = (0xFF10, 0x0660, 0x06F0, 0x0966)
 SPELLED = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6",
@@ -47,10 +47,9 @@ _REWRITE = re.compile(
     r"|(?P<at> ?[(\[{<] ?(?:at|@) ?[)\]}>] ?| at (?=[\w-]+(?: dot |\.| ?[(\[{<] ?dot)))"
     r"|(?P<dot> ?[(\[{<] ?(?:dot|\.) ?[)\]}>] ?|(?<=\w) dot (?=\w))", re.IGNORECASE)
 _SPELLED_PART = re.compile(rf"{_WORD}|plus|dot|point", re.IGNORECASE)
-# Quick signs, in lower-case text, that rewriting may be of use.
-_MARKS = ("(.", "[.", "{.", "(@", "[@", "{@", "(at", "[at", "{at", "( at", "[ at")
-_DOT = re.compile(r"dot\b")
-_TWO_SPELLED = re.compile(rf"(?:{_WORD})[ ,-]{{1,2}}(?:{_WORD})")
+# Quick signs in lower-case text; wherever _REWRITE matches, one of them does.
+_SIGNS = (re.compile(r" at [\w-]+(?: dot |\.| ?[(\[{<] ?dot)"), re.compile(r"[(\[{<] ?(?:at|@|dot|\.)"), re.compile(" dot "),
+          re.compile(rf"(?:{_WORD})[ ,-]{{1,2}}(?:{_WORD}|dot|point)"))
 
 Span = tuple[int, int, int]
 
@@ -119,11 +118,11 @@ def normalise(text: str) -> tuple[str, list[int], list[int]]:
 
 
 def _may_hide(text: str) -> bool:
+    """Whether ``normalise`` may change ``text``; it is much slower than this test."""
     if not text.isascii() and _FOREIGN.search(text):
         return True
     lower = text.lower()
-    return (any(m in lower for m in _MARKS) or "dot" in lower and bool(_DOT.search(lower))
-            or bool(_TWO_SPELLED.search(lower)))
+    return any(sign.search(lower) for sign in _SIGNS)
 
 
 def find_disguised(text: str, plain: list[Span]) -> list[Span]:

@@ -22,6 +22,15 @@ def test_plain_and_disguised_personal_data(table):
     assert found[8].spans == "email:0:12"
 
 
+def test_each_disguise_alone_in_a_text(table):
+    texts = ["ann at mail.com", "ann AT mail.com", "ann <at> mail.com", "ann { at } mail.com", "ann [@] mail.com", "ann@mail dot com",
+             "ann@mail < dot > com", "ann@mail{.}com", "one point two point three point four", "one dot two dot three dot four",
+             "plus four four two zero seven nine four six oh nine five eight", "1.2.3.\uff14",
+             "ſix dot one dot two dot three"]
+    found = {r.doc_id: r.text for r in find_personal_data(table(list(enumerate(texts)))).collect()}
+    assert [found[i] for i in range(len(texts))] == ["<EMAIL>"] * 8 + ["<IP>"] * 2 + ["<PHONE>", "<IP>", "<IP>"]
+
+
 def test_article_without_its_surroundings(spark):
     article = "".join(f"<p>Sentence {i} of the article, with a comma &amp; more\n text. It goes on.</p>" for i in range(5))
     html = ("<html><head><title>T</title><style>p{}</style></head><body><nav><a href=/>Home</a></nav>"
