@@ -42,9 +42,12 @@ _PLAIN = {**str.maketrans(*LOOK_ALIKES), **{c: c - 0xFEE0 for c in range(0xFF01,
 _FOREIGN = re.compile("[" + "".join(map(chr, _PLAIN)).replace("\\", r"\\").replace("]", r"\]") + "]")
 _WORD = "|".join(SPELLED)
 _RUN = rf"(?:plus[ ,-]+)?(?:{_WORD})(?:[ ,-]{{1,2}}(?:{_WORD}|dot|point)){{3,}}"
+# An address with its own sign, as in "me at john.smith@mail.com": the "at" before it is a word.
+_ADDRESS = (r"[\w%+-]+(?:(?:\.| dot | ?[(\[{<] ?(?:dot|\.) ?[)\]}>] ?)[\w%+-]+){0,9}"
+            r"(?:@| ?[(\[{<] ?(?:at|@) ?[)\]}>])")
 _REWRITE = re.compile(
     rf"\b(?P<digits>{_RUN})\b"
-    r"|(?P<at> ?[(\[{<] ?(?:at|@) ?[)\]}>] ?| at (?=[\w-]+(?: dot |\.| ?[(\[{<] ?dot)))"
+    rf"|(?P<at> ?[(\[{{<] ?(?:at|@) ?[)\]}}>] ?| at (?!{_ADDRESS})(?=[\w-]+(?: dot |\.| ?[(\[{{<] ?dot)))"
     r"|(?P<dot> ?[(\[{<] ?(?:dot|\.) ?[)\]}>] ?|(?<=\w) dot (?=\w))", re.IGNORECASE)
 _SPELLED_PART = re.compile(rf"{_WORD}|plus|dot|point", re.IGNORECASE)
 # Quick signs in lower-case text; wherever _REWRITE matches, one of them does.
@@ -126,7 +129,7 @@ def _may_hide(text: str) -> bool:
 
 
 def find_disguised(text: str, plain: list[Span]) -> list[Span]:
-    """Identifiers that show only in the normalised text and overlap none of ``plain``."""
+    """Identifiers of the normalised text that none of ``plain`` covers; one of those may be a part of them."""
     if not _may_hide(text):
         return []
     copy, here, there = normalise(text)
@@ -135,7 +138,7 @@ def find_disguised(text: str, plain: list[Span]) -> list[Span]:
     for start, kind, end in find_plain(copy):
         i, j = bisect_right(here, start) - 1, bisect_right(here, end - 1) - 1
         span = (there[i] + (start - here[i] if i % 2 == 0 else 0), kind, there[j] + end - here[j] if j % 2 == 0 else ends[j])
-        if all(span[2] <= p[0] or p[2] <= span[0] for p in plain):
+        if not any(p[0] <= span[0] and span[2] <= p[2] for p in plain):
             out.append(span)
     return out
 

@@ -31,6 +31,15 @@ def test_each_disguise_alone_in_a_text(table):
     assert [found[i] for i in range(len(texts))] == ["<EMAIL>"] * 8 + ["<IP>"] * 2 + ["<PHONE>", "<IP>", "<IP>"]
 
 
+def test_disguised_address_with_a_plain_part(table):
+    texts = ["john (dot) smith@mail.com", "аnn@mail.com", "jоhn@mail.com", "ann@mail.cоm", "ann@mail.co [dot] uk"]
+    texts += [f"Reach me at {t} now" for t in [*texts, "john.smith@mail.com"]]
+    found = {r.doc_id: r for r in find_personal_data(table(list(enumerate(texts)))).collect()}
+    assert [found[i].text for i in range(len(texts))] == ["<EMAIL>"] * 5 + ["Reach me at <EMAIL> now"] * 6
+    assert found[0].plain_spans == "email:11:25" and found[0].spans == "email:0:25,email:11:25"
+    assert found[10].spans == found[10].plain_spans == "email:12:31"
+
+
 def test_article_without_its_surroundings(spark):
     article = "".join(f"<p>Sentence {i} of the article, with a comma &amp; more\n text. It goes on.</p>" for i in range(5))
     html = ("<html><head><title>T</title><style>p{}</style></head><body><nav><a href=/>Home</a></nav>"
