@@ -2,7 +2,9 @@
 
 import random
 
-from pickpack.llm.decontamination import find_leaks
+import numpy as np
+
+from pickpack.llm.decontamination import LEAST_COMMON, PASSAGE_WORDS, STEP_WORDS, find_leaks, longest_common
 from pickpack.llm.languages import fit, identify
 from pickpack.llm.main_text import extract_main_text
 from pickpack.llm.personal_data import find_personal_data
@@ -94,3 +96,30 @@ def test_benchmark_passage_in_a_third_of_the_documents(spark, table):
     docs = [(i, " ".join([f"d{i}w{j}" for j in range(60)] + item * (i % 3 == 0) + [f"d{i}v{j}" for j in range(60)])) for i in range(90)]
     benchmark = spark.createDataFrame([(0, " ".join(item)), (1, "an item that no document holds")], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in find_leaks(table(docs), benchmark).collect()} == {(i, 0) for i in range(0, 90, 3)}
+
+
+def _holds(text, item):
+    """Whether any passage of ``text``, with the item's length on both sides, holds enough of the item in order."""
+    n, text = len(item), np.array(text)
+    if longest_common(np.array(item), text) < LEAST_COMMON * n:
+        return False
+    starts = range(0, max(len(text) - PASSAGE_WORDS, 0) + STEP_WORDS, STEP_WORDS)
+    return any(longest_common(np.array(item), text[max(s - n, 0):s + PASSAGE_WORDS + n]) >= LEAST_COMMON * n for s in starts)
+
+
+def test_reworded_passages_of_many_items_as_by_brute_force(spark, table):
+    chooser = random.Random(6)
+
+    def words(n):
+        return [int(3000 * chooser.random() ** 3) for _ in range(n)]  # low numbers are common words
+
+    items = [words(chooser.randint(15, 60)) for _ in range(600)]
+    docs = []
+    for i in range(300):
+        changed = chooser.random() / 2
+        item = [words(1)[0] if chooser.random() < changed else w for w in items[2 * i]]
+        docs.append(words(chooser.randint(0, 100)) + item + words(chooser.randint(0, 100)))
+    expected = {(d, i) for d, text in enumerate(docs) for i, item in enumerate(items) if _holds(text, item)}
+    rows = [[(i, " ".join(f"w{w}" for w in t)) for i, t in enumerate(texts)] for texts in (docs, items)]
+    found = find_leaks(table(rows[0]), spark.createDataFrame(rows[1], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
