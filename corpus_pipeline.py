@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before it kept, as a table, and
 writes its own. All stages but the last return the columns of ``documents``;
-the last returns the pieces of the packed sequences.
+the last returns the pieces of the packed sequences. Rows are judged one by
+one, also where a doc_id is repeated or missing.
 """
 
 from __future__ import annotations
@@ -11,34 +12,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickpack.llm import personal_data
-from pickpack.llm.decontamination import find_leaks
-from pickpack.llm.languages import UNKNOWN, fit, identify
+from pickpack.llm.decontamination import build_index, holds_benchmark
+from pickpack.llm.languages import UNKNOWN, fit, language
 from pickpack.llm.near_duplicates import near_duplicate_groups
 from pickpack.llm.packing import pack
 from pickpack.llm.shared_tables import written
 from pickpack.llm.token_ids import default_tokenizer
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without those whose doc_id is in ``ids``; rows without an id stay."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
-
-
 def known_language(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Documents in one of the learned languages; those without any letters go. A missing lang is filled in."""
-    found = identify(docs, fit(docs)).groupBy("doc_id").agg(F.min("lang_pred").alias("lang_pred"))
-    named = docs.join(found, "doc_id", "left").where(F.coalesce(F.col("lang_pred") != UNKNOWN, F.lit(True)))
+    named = docs.withColumn("lang_pred", language(F.col("text"), fit(docs))).where(F.col("lang_pred") != UNKNOWN)
     return named.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest doc_id."""
-    return _without(docs, near_duplicate_groups(docs).where(~F.col("kept")))
+    # Written, so that all steps see the same row numbers.
+    rows = written(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
+    kept = groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(first).select("first.row")
+    return rows.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    return _without(docs, find_leaks(docs, spark.read.parquet(f"{path}/benchmark.parquet")))
+    index = build_index(docs, spark.read.parquet(f"{path}/benchmark.parquet"))
+    return docs.where(~holds_benchmark(F.col("text"), index))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -226,6 +227,26 @@ def identify(docs: DataFrame, model: LanguageModel, spans: bool = False, penalty
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, columns)
 
 
+def language(text: Column, model: LanguageModel) -> Column:
+    """Language of ``text``, as ``identify`` gives it."""
+    names = np.array([*model.languages, UNKNOWN])
+
+    def run(texts: pd.Series) -> pd.Series:
+        best = []
+        for part in _slices([t or "" for t in texts.astype(object).where(texts.notna(), None)]):
+            words = letter_words(part)
+            labels = np.full(len(words.length), len(names) - 1)
+            if model.languages:
+                labels = best_labels(model.word_scores(words), words.first, SWITCH_PENALTY)
+            row = np.repeat(np.arange(len(part)), np.diff(words.first))
+            letters = np.bincount(row * len(names) + labels, words.length, len(part) * len(names)).reshape(-1, len(names))
+            best.append(np.where(letters.any(axis=1), letters.argmax(axis=1), len(names) - 1))
+        return pd.Series(names[np.concatenate(best)] if best else [], dtype=object)
+
+    # Otherwise the optimiser may copy the call into each place that uses its result.
+    return F.pandas_udf(run, "string").asNondeterministic()(text)
+
+
 def held_out(doc_id: str | Column = "doc_id") -> Column:
     """Whether a document is kept from training: a quarter of all, by the CRC-32 of its id as text."""
     column = F.col(doc_id) if isinstance(doc_id, str) else doc_id
