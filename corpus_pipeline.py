@@ -21,7 +21,7 @@ from pickpack.llm.token_ids import default_tokenizer
 
 
 def known_language(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """Documents in one of the learned languages; those without any letters go. A missing lang is filled in."""
+    """Documents in one of the learned languages; others, and those without any letters, go. A missing lang is filled in."""
     named = docs.withColumn("lang_pred", language(F.col("text"), fit(docs))).where(F.col("lang_pred") != UNKNOWN)
     return named.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 

@@ -82,11 +82,12 @@ def letter_words(texts: list[str]) -> LetterWords:
 
 @dataclass
 class LanguageModel:
-    """Scores of letter triples per language, and which languages each script may hold."""
+    """Scores of letter triples per language, which languages each script may hold, and whether any uses it."""
 
     languages: list[str]
     weights: np.ndarray
     candidates: np.ndarray
+    used: np.ndarray
 
     def word_scores(self, words: LetterWords) -> np.ndarray:
         """Log-likelihood of each word in each language; very low outside its script's candidates."""
@@ -158,8 +159,9 @@ def fit(labelled: DataFrame) -> LanguageModel:
     weights = np.log(smooth / smooth.sum(axis=0))
     shares = counts[BUCKETS:] / np.maximum(counts[BUCKETS:].sum(axis=0), 1)
     candidates = shares >= LEAST_SCRIPT_SHARE
-    candidates[~candidates.any(axis=1)] = True
-    return LanguageModel(languages, (weights - weights.mean(axis=1, keepdims=True)).astype(np.float32), candidates)
+    used = candidates.any(axis=1)
+    candidates[~used] = True
+    return LanguageModel(languages, (weights - weights.mean(axis=1, keepdims=True)).astype(np.float32), candidates, used)
 
 
 def _slices(texts: list[str]) -> Iterator[list[str]]:
@@ -228,7 +230,7 @@ def identify(docs: DataFrame, model: LanguageModel, spans: bool = False, penalty
 
 
 def language(text: Column, model: LanguageModel) -> Column:
-    """Language of ``text``, as ``identify`` gives it."""
+    """Language of ``text`` as by ``identify``, but letters of scripts that no learned language uses count as ``und``."""
     names = np.array([*model.languages, UNKNOWN])
 
     def run(texts: pd.Series) -> pd.Series:
@@ -238,6 +240,7 @@ def language(text: Column, model: LanguageModel) -> Column:
             labels = np.full(len(words.length), len(names) - 1)
             if model.languages:
                 labels = best_labels(model.word_scores(words), words.first, SWITCH_PENALTY)
+                labels[~model.used[words.script]] = len(names) - 1
             row = np.repeat(np.arange(len(part)), np.diff(words.first))
             letters = np.bincount(row * len(names) + labels, words.length, len(part) * len(names)).reshape(-1, len(names))
             best.append(np.where(letters.any(axis=1), letters.argmax(axis=1), len(names) - 1))

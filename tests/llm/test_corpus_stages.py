@@ -29,3 +29,10 @@ def test_repeated_rows_and_ids_are_judged_one_by_one(spark, tmp_path):
     letters = spark.createDataFrame([(1, "some words", "en"), (1, "12 !", None), (2, "more words", None)], COLUMNS)
     assert {tuple(r) for r in corpus_pipeline.known_language(spark, letters, "").collect()} == \
         {(1, "some words", "en"), (2, "more words", "en")}
+
+
+def test_texts_in_scripts_of_no_learned_language_go(spark):
+    rows = [(1, "the house and the garden", "en"), (2, "das haus und der garten", "de"), (3, "дом и сад", None), (4, "家と庭", None),
+            (5, "the house и", None)]
+    left = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, COLUMNS), "")
+    assert {r.doc_id: r.lang for r in left.collect()} == {1: "en", 2: "de", 5: "en"}
