@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pickpack.sources.sinks import new_folder
 
-#: Blocks of an old shard at most. The driver plans one row per block.
+#: Blocks of an old shard, and finer blocks of a block that is split, at most. The driver plans one row per block.
 BLOCKS_PER_SHARD = 1024
 #: Bytes that a document takes besides its text.
 ROW_BYTES = 16
@@ -87,6 +87,25 @@ class Resharding:
         return sorted(int(s) for s in gives | takes)
 
 
+def blocks_to_split(blocks: list[tuple[int, int, int, int]], shards: int) -> list[tuple[int, int]]:
+    """Blocks (old shard, block) to split so that whole blocks can follow the flow to ``shards`` shards of equal size.
+
+    An old shard that feeds ``k`` new ones has its ``k - 1`` largest blocks
+    split. While these wait, one of the ``k`` has room for any other block.
+    """
+    sizes = np.zeros(1 + max((b[0] for b in blocks), default=0), np.int64)
+    for old, _, size, _ in blocks:
+        sizes[old] += size
+    flow = least_cost_transfers(sizes, equal_capacities(int(sizes.sum()), shards), 1.0 - np.eye(len(sizes), shards))
+    left = np.maximum(np.count_nonzero(flow, axis=1) - 1, 0)
+    out = []
+    for old, block, _, _ in sorted(blocks, key=lambda b: (-b[2], b[0], b[1])):
+        if left[old]:
+            left[old] -= 1
+            out.append((old, block))
+    return out
+
+
 def plan_blocks(blocks: list[tuple[int, int, int, int]], shards: int, capacities: np.ndarray | None = None,
                 costs: np.ndarray | None = None) -> Resharding:
     """Assign blocks, given as (old shard, block, bytes, rows), to ``shards`` new shards.
@@ -135,9 +154,19 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int, folder: str) -> tup
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(ROW_BYTES)
     block = F.pmod(F.xxhash64("doc_id"), F.lit(BLOCKS_PER_SHARD)).cast("int")
     placed = docs.withColumns({"old_shard": old_shard.cast("int"), "block": block}).drop("shard", "slot", "slot_start")
-    sizes = placed.select("old_shard", "block", size.alias("size")).groupBy("old_shard", "block") \
-        .agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
-    plan = plan_blocks([(r.old_shard, r.block, r.bytes, r.n) for r in sizes.collect()], shards)
+
+    def sizes(rows: DataFrame) -> list[tuple[int, int, int, int]]:
+        found = rows.select("old_shard", "block", size.alias("size")).groupBy("old_shard", "block") \
+            .agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
+        return [(r.old_shard, r.block, r.bytes, r.n) for r in found.collect()]
+
+    blocks = sizes(placed)
+    split = set(blocks_to_split(blocks, shards))
+    is_split = (F.col("old_shard").cast("long") * BLOCKS_PER_SHARD + F.col("block")).isin([o * BLOCKS_PER_SHARD + b for o, b in split])
+    finer = F.col("block") + BLOCKS_PER_SHARD * (1 + F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(BLOCKS_PER_SHARD)).cast("int"))
+    finer_sizes = sizes(placed.where(is_split).withColumn("block", finer)) if split else []
+    placed = placed.withColumn("block", F.when(is_split, finer).otherwise(F.col("block")))
+    plan = plan_blocks([b for b in blocks if b[:2] not in split] + finer_sizes, shards)
     goes = F.broadcast(spark.createDataFrame(plan.blocks, PLAN))
     moving = placed.join(goes, ["old_shard", "block"])
     changes = F.col("shard").isin(plan.affected)

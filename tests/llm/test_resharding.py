@@ -43,3 +43,10 @@ def test_all_rows_arrive_in_shards_of_equal_size(spark, table):
 def test_no_rows(spark, table):
     moved, _ = reshard(table([]), F.lit(0), 3, new_folder(spark, "shards"))
     assert moved.collect() == []
+
+
+def test_one_large_old_shard_gives_equal_shards(spark):
+    docs = spark.range(200_000).select(F.col("id").alias("doc_id"), F.lit("x" * 84).alias("text"))
+    moved, _ = reshard(docs, F.lit(0), 40, new_folder(spark, "shards"))
+    rows = [r["count"] for r in moved.groupBy("shard").count().collect()]
+    assert len(rows) == 40 and sum(rows) == 200_000 and max(rows) - min(rows) <= 5
