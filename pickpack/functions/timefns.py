@@ -74,31 +74,17 @@ def dispatch_due(local_sent, cutoff_hour: int = config.DISPATCH_CUTOFF_HOUR,
                  due_hour: int = config.DISPATCH_DUE_HOUR) -> Column:
     """Dispatch due time for a consignment sent at store-local ``local_sent``.
 
-    Due at ``due_hour`` the same day when sent on a weekday before
-    ``cutoff_hour``; otherwise the next weekday (Friday afternoon rolls to
-    Monday, Saturday and Sunday roll to Monday). Public holidays are ignored.
+    From ``cutoff_hour`` on, a consignment counts as sent the next day. It is
+    due at ``due_hour`` of that day, or of Monday if the day is on a weekend.
+    Public holidays are ignored.
     """
-    s = _c(local_sent)
-    dow = weekday0(s)
-    early = F.hour(s) < cutoff_hour
-    days = (
-        F.when(dow == 0, 1)
-        .when(dow == 6, 2)
-        .when(dow.isin(1, 2, 3, 4) & early, 0)
-        .when(dow.isin(1, 2, 3, 4), 1)
-        .when((dow == 5) & early, 0)
-        .when(dow == 5, 3)
-    )
-    day = F.date_add(s.cast("date"), days)
-    return day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(due_hour))
+    sent = _c(local_sent)
+    day = F.date_add(sent.cast("date"), (F.hour(sent) >= cutoff_hour).cast("int"))
+    to_monday = F.when(weekday0(day) == 6, 2).when(weekday0(day) == 0, 1).otherwise(0)
+    return F.date_add(day, to_monday).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(due_hour))
 
 
-def dispatch_breach(cancelled_ts, local_packed, local_cancelled, due) -> Column:
-    """1 when the consignment left after its due time: the cancel time if it was
-    cancelled, else the packed time. 0 otherwise, also when times are NULL."""
-    cancelled = _c(cancelled_ts)
-    return (
-        F.when(cancelled.isNull() & (_c(local_packed) > _c(due)), 1)
-        .when(cancelled.isNotNull() & (_c(local_cancelled) > _c(due)), 1)
-        .otherwise(0)
-    )
+def dispatch_breach(local_packed, local_cancelled, due) -> Column:
+    """1 when the store let go of the consignment, by cancelling or else by
+    packing it, after its due time; 0 otherwise, also when times are NULL."""
+    return F.coalesce((F.coalesce(_c(local_cancelled), _c(local_packed)) > _c(due)).cast("int"), F.lit(0))

@@ -111,31 +111,3 @@ SELECT pk AS consignment_pk, code AS con_no,
        CASE WHEN ready_ts <= promise_ts THEN 1 ELSE 0 END AS met
 FROM p
 """
-
-GATED_CONSIGNMENT_MEASURES_SQL = f"""
-WITH {_LIVE_ENUMS},
-c AS (SELECT DISTINCT pk, code, status_pk, type_pk, reject_reason_pk
-      FROM consignments c WHERE {live('c')}),
-d AS (SELECT c.pk, c.code, st.code AS status, ty.code AS ofc_type, rr.code AS reject_reason
-      FROM c LEFT JOIN e st ON st.pk = c.status_pk LEFT JOIN e ty ON ty.pk = c.type_pk
-      LEFT JOIN e rr ON rr.pk = c.reject_reason_pk),
-l AS (SELECT * FROM consignment_lines cl WHERE {live('cl')}),
-m AS (SELECT d.pk, d.code, d.status, d.ofc_type, d.reject_reason,
-             count(DISTINCT d.code) AS n, sum(l.quantity) AS q, sum(l.shipped_quantity) AS s
-      FROM d LEFT JOIN l ON l.consignment_pk = d.pk
-      GROUP BY d.pk, d.code, d.status, d.ofc_type, d.reject_reason)
-SELECT pk AS consignment_pk, code AS con_no,
-  CAST(CASE WHEN reject_reason = 'CANCELLED_BY_CUSTOMER' THEN 0
-       WHEN ofc_type = 'INSTORE_PICKUP' AND status <> 'CANCELLED' THEN n
-       WHEN ofc_type <> 'INSTORE_PICKUP' AND status NOT IN ('CANCELLED', 'PICKED') THEN n
-       ELSE 0 END AS BIGINT) AS consignments,
-  CAST(CASE WHEN reject_reason = 'CANCELLED_BY_CUSTOMER' THEN 0
-       WHEN ofc_type = 'INSTORE_PICKUP' THEN q
-       WHEN ofc_type <> 'INSTORE_PICKUP' AND status NOT IN ('PICKED') THEN q
-       ELSE 0 END AS BIGINT) AS units_assigned,
-  CAST(CASE WHEN reject_reason = 'CANCELLED_BY_CUSTOMER' THEN 0
-       WHEN ofc_type = 'INSTORE_PICKUP' THEN s
-       WHEN ofc_type <> 'INSTORE_PICKUP' AND status NOT IN ('CANCELLED', 'PICKED') THEN s
-       ELSE 0 END AS BIGINT) AS units_completed
-FROM m
-"""

@@ -212,7 +212,7 @@ def _local_times(df: DataFrame, zone: str = "timezone") -> DataFrame:
             .withColumn("day_of_wk", timefns.weekday0("stw_tz_adj"))
             .withColumn("tz_adj_due_ts", timefns.dispatch_due("stw_tz_adj"))
             .withColumn("c_failed_fulfilment_sla", timefns.dispatch_breach(
-                "cancelled_ts", "packed_tz_adj", "cancel_tz_adj", "tz_adj_due_ts")))
+                "packed_tz_adj", "cancel_tz_adj", "tz_adj_due_ts")))
 
 
 def dispatch_due_times(t: Tables) -> DataFrame:

@@ -9,7 +9,7 @@ from tests.reference import PAIRS
 
 # The odd-rows snapshot has NULL flags, repeated rows and repeated keys.
 CORE_ON_ODD = {
-    "gated_consignment_measures", "consignment_codes", "duplicate_current_versions",
+    "consignment_codes", "duplicate_current_versions",
     "orphan_consignment_lines", "validate_inputs",
 }
 

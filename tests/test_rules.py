@@ -34,15 +34,16 @@ def test_dispatch_due_time_cells(spark):
 
 def test_dispatch_breach_flag(spark):
     due = "2024-01-15 15:00:00"
-    cases = [  # (cancelled, packed, cancel local, expected)
-        (None, "2024-01-15 15:00:00", None, 0),
-        (None, "2024-01-15 15:00:01", None, 1),
-        ("2024-01-15 16:00:00", "2024-01-15 14:00:00", "2024-01-15 16:00:00", 1),
-        (None, None, None, 0),
+    cases = [  # (packed, cancelled, expected)
+        ("2024-01-15 15:00:00", None, 0),
+        ("2024-01-15 15:00:01", None, 1),
+        ("2024-01-15 14:00:00", "2024-01-15 16:00:00", 1),
+        ("2024-01-15 16:00:00", "2024-01-15 14:00:00", 0),
+        (None, None, 0),
     ]
-    df = spark.createDataFrame([(ts(c), ts(p), ts(cl), ts(due)) for c, p, cl, _ in cases],
-                               "c timestamp_ntz, p timestamp_ntz, cl timestamp_ntz, due timestamp_ntz")
-    got = [r[0] for r in df.select(timefns.dispatch_breach("c", "p", "cl", "due")).collect()]
+    df = spark.createDataFrame([(ts(p), ts(c), ts(due)) for p, c, _ in cases],
+                               "packed timestamp_ntz, cancelled timestamp_ntz, due timestamp_ntz")
+    got = [r[0] for r in df.select(timefns.dispatch_breach("packed", "cancelled", "due")).collect()]
     assert got == [e for *_, e in cases]
 
 
