@@ -28,6 +28,14 @@ CLOSED_STATUSES = (
 # Reject reason that zeroes a consignment's counts and units.
 CUSTOMER_CANCEL_REASON = "CANCELLED_BY_CUSTOMER"
 
+# Parcel scans: handed to the carrier, a failed try, at the customer, back at
+# the sender, and fetched from the store.
+DISPATCHED = "DISPATCHED"
+ATTEMPTED = "ATTEMPTED"
+DELIVERED = "DELIVERED"
+RETURNED = "RETURNED"
+COLLECTED = "COLLECTED"
+
 # Default reporting floors.
 DEFAULT_SINCE = "2023-01-01 00:00:00"
 DISPATCH_SINCE = "2023-06-01"
@@ -47,3 +55,6 @@ TAX_DIVISOR = 11
 # order-management extract was taken. Reports that read the clock take an
 # explicit as_of; pass one for live runs.
 EXTRACT_AS_OF = "2024-06-17 00:00:00"
+
+# First day of the extract's last two weeks, which forecasts are compared with.
+FORECAST_AS_OF = "2024-06-03"

@@ -59,6 +59,16 @@ def minutes_between(start, end) -> Column:
     )
 
 
+def micros_between(start, end) -> Column:
+    """Wall-clock microseconds from ``start`` to ``end``; NULL when either is NULL."""
+    def in_day(x):
+        seconds = F.date_part(F.lit("SECOND"), x) * 1_000_000
+        return (F.hour(x) * 3600 + F.minute(x) * 60).cast("long") * 1_000_000 + seconds.cast("long")
+
+    a, b = _c(start), _c(end)
+    return F.datediff(b.cast("date"), a.cast("date")).cast("long") * 86_400_000_000 + in_day(b) - in_day(a)
+
+
 def weekday0(ts) -> Column:
     """Day of week with 0 for Sunday through 6 for Saturday."""
     return F.dayofweek(_c(ts)) - 1

@@ -16,7 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pickpack import config
 from pickpack.plans import consignments as cons
-from pickpack.plans import approx, derived, open_orders, orders, picking, quality, service, views
+from pickpack.plans import (
+    approx,
+    derived,
+    miss_risk,
+    open_orders,
+    orders,
+    parcels,
+    picking,
+    quality,
+    service,
+    stock,
+    views,
+    workload,
+)
 from pickpack.sources.sinks import new_folder, publish_table, publish_view, shared_folder
 from pickpack.sources.tables import load_tables
 
@@ -237,6 +250,46 @@ def customer_cancel_sales_job(spark: SparkSession, path: str) -> DataFrame:
     return picking.customer_cancel_sales(load_tables(spark, path))
 
 
+# Parcels, stock and workload --------------------------------------------------------
+
+
+def carrier_transit_sla_job(spark: SparkSession, path: str, as_of=AS_OF) -> DataFrame:
+    return parcels.carrier_transit_sla(load_tables(spark, path), as_of)
+
+
+def pickup_collection_lag_job(spark: SparkSession, path: str) -> DataFrame:
+    return parcels.pickup_collection_lag(load_tables(spark, path))
+
+
+def perfect_order_rate_job(spark: SparkSession, path: str, as_of=AS_OF) -> DataFrame:
+    return parcels.perfect_order_rate(load_tables(spark, path), as_of)
+
+
+def reorder_after_late_delivery_job(spark: SparkSession, path: str, as_of=AS_OF) -> DataFrame:
+    return parcels.reorder_after_late_delivery(load_tables(spark, path), as_of)
+
+
+def product_short_picks_job(spark: SparkSession, path: str) -> DataFrame:
+    return stock.product_short_picks(load_tables(spark, path))
+
+
+def split_product_pairs_job(spark: SparkSession, path: str) -> DataFrame:
+    return stock.split_product_pairs(load_tables(spark, path))
+
+
+def store_backlog_daily_job(spark: SparkSession, path: str, as_of=AS_OF) -> DataFrame:
+    return workload.store_backlog_daily(load_tables(spark, path), as_of)
+
+
+def store_workload_forecast_job(spark: SparkSession, path: str, as_of=config.FORECAST_AS_OF) -> DataFrame:
+    """The forecast for the last two weeks of the extract, so that it can be compared with what came."""
+    return workload.store_workload_forecast(load_tables(spark, path), as_of)
+
+
+def pickup_miss_risk_job(spark: SparkSession, path: str, as_of=AS_OF) -> DataFrame:
+    return miss_risk.pickup_miss_risk(load_tables(spark, path), as_of)
+
+
 # Data quality ------------------------------------------------------------------------
 
 
@@ -351,3 +404,15 @@ def pickup_sla_streaming_job(spark: SparkSession, path: str, as_of=AS_OF,
     q = live_reports.start_incremental(t, stream, live_reports.pickup_sla_batch, folder, as_of=as_of)
     q.awaitTermination()
     return live_reports.read_result(spark, folder, live_reports.PICKUP_SLA_SCHEMA)
+
+
+def overdue_parcels_live_job(spark: SparkSession, path: str, as_of=AS_OF, folder: str | None = None) -> DataFrame:
+    """Maintain the list of overdue parcels from the streamed parcel scans."""
+    from pickpack.streaming import parcels as live_parcels
+    from pickpack.streaming import sources
+
+    folder = folder or new_folder(spark, "overdue-parcels")
+    t = load_tables(spark, path)
+    q = live_parcels.start_overdue(t, sources.stream_table(spark, path, "parcel_events"), folder, as_of)
+    q.awaitTermination()
+    return live_parcels.overdue_table(t, folder).read()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pickpack.operators.dimensions import enum_codes, locations, store_path
 from pickpack.operators.versions import FLAGS, is_live, live
-from pickpack.sources.schemas import SCHEMAS, VERSIONED
+from pickpack.sources.schemas import EXTRACT_TABLES, VERSIONED
 from pickpack.sources.tables import Tables
 
 
@@ -103,7 +103,7 @@ def _failing_rows(t: Tables) -> DataFrame:
     of identical repeated rows is one entry whose ``copies`` counts the rows
     beyond the first."""
     parts = []
-    for name in SCHEMAS:
+    for name in EXTRACT_TABLES:
         df = t.table(name)
         row_json = F.to_json(F.struct(*df.columns))
         key = df.columns[0]
@@ -137,7 +137,7 @@ def _failing_rows(t: Tables) -> DataFrame:
 def validation_rules(t: Tables) -> DataFrame:
     """Every ``(table_name, rule)`` pair that is checked."""
     pairs = []
-    for name in SCHEMAS:
+    for name in EXTRACT_TABLES:
         pairs += [(name, "null_key"), (name, "repeated_row")]
         if name in VERSIONED:
             pairs.append((name, "null_flag"))

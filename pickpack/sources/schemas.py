@@ -154,6 +154,15 @@ LOCATIONS = _struct(
     ]
 )
 
+PARCEL_EVENTS = _struct(
+    [
+        ("pk", LongType()),
+        ("consignment_pk", LongType()),
+        ("event_code", StringType()),
+        ("event_ts", TS),
+    ]
+)
+
 SCHEMAS = {
     "sales_orders": SALES_ORDERS,
     "order_lines": ORDER_LINES,
@@ -167,8 +176,12 @@ SCHEMAS = {
     "delivery_modes": DELIVERY_MODES,
     "fiscal_calendar": FISCAL_CALENDAR,
     "locations": LOCATIONS,
+    "parcel_events": PARCEL_EVENTS,
 }
 
+# The order-management extract; carriers and stores scan parcels on their own.
+EXTRACT_TABLES = tuple(name for name in SCHEMAS if name != "parcel_events")
+
 VERSIONED = (
     "sales_orders",
     "order_lines",

@@ -108,7 +108,7 @@ class Tables:
 
 def load_tables(spark: SparkSession, root: str, check: bool = True,
                 layout: str = "{root}/{name}.parquet") -> Tables:
-    """Bundle the twelve input tables stored under ``root``.
+    """Bundle the input tables stored under ``root``.
 
     ``layout`` gives each table's location; by default one Parquet file or
     folder per table named ``<table>.parquet``. With ``check``, the first

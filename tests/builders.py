@@ -75,7 +75,7 @@ def con_line(pk, consignment_pk, order_line_pk, qty=1, shipped=1, current=True,
 def build(spark: SparkSession, sales_orders=(), order_lines=(), consignments=(),
           consignment_lines=(), addresses=None, stores=None, store_warehouses=None,
           locations=None, calendar=None, products=None, delivery_modes=None,
-          enum_values=None) -> Tables:
+          enum_values=None, parcel_events=()) -> Tables:
     """A table bundle; dimensions default to one store (warehouse 100, store
     number '1001' in Melbourne) and a short calendar."""
     defaults = {
@@ -95,6 +95,7 @@ def build(spark: SparkSession, sales_orders=(), order_lines=(), consignments=(),
         "addresses": addresses, "stores": stores, "store_warehouses": store_warehouses,
         "locations": locations, "fiscal_calendar": calendar, "products": products,
         "delivery_modes": delivery_modes, "enum_values": enum_values,
+        "parcel_events": [(pk, con, code, ts(at)) for pk, (con, code, at) in enumerate(parcel_events)],
     }
     frames = {}
     for name, rows in given.items():

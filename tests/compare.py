@@ -10,7 +10,7 @@ import pandas as pd
 
 TABLES = ["sales_orders", "order_lines", "consignments", "consignment_lines", "addresses",
           "products", "stores", "store_warehouses", "enum_values", "delivery_modes",
-          "fiscal_calendar", "locations"]
+          "fiscal_calendar", "locations", "parcel_events"]
 
 
 def data_dir(scale: str) -> str:

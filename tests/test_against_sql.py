@@ -1,4 +1,4 @@
-"""Consignment snapshots and data-quality reports equal their independent SQL."""
+"""Snapshots, data-quality and parcel reports equal their independent SQL."""
 
 import os
 
@@ -10,7 +10,9 @@ from tests.reference import PAIRS
 # The odd-rows snapshot has NULL flags, repeated rows and repeated keys.
 CORE_ON_ODD = {
     "consignment_codes", "duplicate_current_versions",
-    "orphan_consignment_lines", "validate_inputs",
+    "orphan_consignment_lines", "validate_inputs", "carrier_transit_sla", "pickup_collection_lag",
+    "perfect_order_rate", "reorder_after_late_delivery", "product_short_picks", "split_product_pairs",
+    "store_backlog_daily", "overdue_parcels_live",
 }
 
 
