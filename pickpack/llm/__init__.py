@@ -13,4 +13,7 @@ function of ``(spark, path)`` that applies it to a whole table:
 ``languages``        languages of documents and of spans inside them
 ``nearest``          exact top-k inner-product search
 ``near_duplicates``  groups of near-duplicate documents
+``hard_negatives``   vectors that a retrieval model confuses with an anchor's own
+``source_divergence``  how the word use of sources differs
+``piece_ids``        ids of a merge-based piece model, and texts from them
 """
