@@ -11,95 +11,131 @@ that is.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pickpack.llm.shared_tables import written
 
-#: Postings that a block holds before it leaves as a run, and pairs of sources whose corrections a task holds.
-BLOCK_POSTINGS = 500_000
-HELD_PAIRS = 500_000
+#: Characters of text in a block, after which its postings leave as a run.
+BLOCK_CHARS = 16_000_000
+#: Pairs of sources that a task compares at once.
+PAIRS_AT_ONCE = 1_000_000
 #: Rows that a task hands on at once.
-BATCH_ROWS = 50_000
+BATCH_ROWS = 100_000
 #: Probabilities are whole billionths.
 BILLION = 1_000_000_000
 
-RUN = pa.schema([("lang", pa.string()), ("term", pa.binary()), ("source", pa.string()), ("count", pa.int64()), ("docs", pa.int64())])
-FREQUENCY = "lang string, term binary, source string, count long, in_lang long, docs long"
+POSTING = "lang string, term string, source string, count long, docs long"
+FREQUENCY = POSTING + ", in_lang long"
 CORRECTION = "lang string, source string, item string, value long"
 
-#: Bytes of a term, with A-Z in lower case; all others separate terms. Bytes from 128 on belong to non-ASCII letters.
+#: What each byte counts as: A-Z as a-z, and all that is in no term as a blank. Bytes from 128 on belong to other letters.
 _TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 
 
-def _run(block: dict[tuple[str, str], tuple[Counter, Counter]]) -> Iterator[pa.RecordBatch]:
-    """A block's postings by language, term and source. The empty term tells that a group exists."""
-    postings = [(lang, term, source, n, docs[term]) for (lang, source), (counts, docs) in block.items() for term, n in counts.items()]
-    postings += [(lang, b"", source, 0, 0) for lang, source in block]
-    postings.sort()
-    for at in range(0, len(postings), BATCH_ROWS):
-        columns = zip(*postings[at:at + BATCH_ROWS], strict=True)
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, RUN, strict=True)], schema=RUN)
+def _run(docs: list[tuple[str, str, str]]) -> pa.Table:
+    """Postings of a block of (text, lang, source) in the order of language, term and source.
+
+    The empty term tells that a language has a source.
+    """
+    texts, langs, sources = zip(*docs, strict=True)
+    # A term can't be empty, so the blank before each text gives the empty one.
+    blanked = pa.array([b" " + t.encode().translate(_TERM_BYTES).rstrip() for t in texts], pa.binary())
+    words = pc.ascii_split_whitespace(blanked.cast(pa.string()))
+    doc = np.repeat(np.arange(len(docs)), np.diff(words.offsets.to_numpy()))
+    encoded = words.flatten().dictionary_encode()
+    order = pc.sort_indices(encoded.dictionary).to_numpy()
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    term = place[encoded.indices.to_numpy()]
+    lang_names, lang = np.unique(np.array(langs, object), return_inverse=True)
+    source_names, source = np.unique(np.array(sources, object), return_inverse=True)
+
+    def posting(doc: np.ndarray, term: np.ndarray) -> np.ndarray:
+        return (lang[doc] * len(order) + term) * len(source_names) + source[doc]
+
+    found, counts = np.unique(posting(doc, term), return_counts=True)
+    once = np.sort(doc * len(order) + term)
+    once = once[np.diff(once, prepend=-1) > 0]
+    holding = np.unique(posting(once // len(order), once % len(order)), return_counts=True)[1]
+    rest, which = np.divmod(found, len(source_names))
+    return pa.table({"lang": pa.array(lang_names[rest // len(order)], pa.string()),
+                     "term": encoded.dictionary.take(pa.array(order[rest % len(order)])),
+                     "source": pa.array(source_names[which], pa.string()), "count": counts, "docs": holding})
 
 
 def _index(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
-    """Runs of the documents' postings, about ``most`` at a time."""
-    block: dict = defaultdict(lambda: (Counter(), Counter()))
+    """Runs of the documents' postings, from blocks of about ``most`` characters."""
+    block: list[tuple[str, str, str]] = []
     size = 0
     for batch in batches:
-        for text, lang, source in zip(*(batch[c].to_pylist() for c in ("text", "lang", "source")), strict=True):
-            counts, docs = block[lang, source]
-            before = len(counts)
-            terms = text.encode().translate(_TERM_BYTES).split()
-            counts.update(terms)
-            docs.update(set(terms))
-            size += len(counts) - before + 1
+        for row in zip(*(batch[c].to_pylist() for c in ("text", "lang", "source")), strict=True):
+            block.append(row)
+            size += len(row[0]) + 1
             if size > most:
-                yield from _run(block)
-                block.clear()
-                size = 0
-    yield from _run(block)
+                yield from _run(block).to_batches(BATCH_ROWS)
+                block, size = [], 0
+    if block:
+        yield from _run(block).to_batches(BATCH_ROWS)
+
+
+def _starts(rows: pa.Table, *columns: str) -> np.ndarray:
+    """Where one of ``columns`` differs from the row before."""
+    changes = np.zeros(rows.num_rows, bool)
+    changes[:1] = True
+    for column in columns:
+        values = rows[column].combine_chunks()
+        changes[1:] |= pc.not_equal(values[1:], values[:-1]).to_numpy(zero_copy_only=False)
+    return np.flatnonzero(changes)
+
+
+def _whole_terms(batches: Iterator[pa.RecordBatch], fewer: Callable[[pa.Table], pa.Table]) -> Iterator[pa.Table]:
+    """Rows in term order, cut between terms. ``fewer`` joins rows of a term that goes on in the next batch."""
+    rest = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = rows if rest is None else pa.concat_tables([rest, rows]).combine_chunks()
+        if rows.num_rows:
+            last = int(_starts(rows, "lang", "term")[-1])
+            if last:
+                yield rows.slice(0, last)
+            rest = fewer(rows.slice(last))
+    if rest is not None:
+        yield rest
+
+
+def _summed(rows: pa.Table) -> pa.Table:
+    """One row per language, term and source."""
+    starts = _starts(rows, "lang", "term", "source")
+    out = rows.take(pa.array(starts))
+    for i, column in ((3, "count"), (4, "docs")):
+        out = out.set_column(i, column, pa.array(np.add.reduceat(rows[column].to_numpy(), starts)))
+    return out
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Frequencies of each term and source from postings in term order, with those of the whole language."""
-    postings = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
-    rows: list[tuple] = []
-
-    def batch() -> pa.RecordBatch:
-        columns = zip(*rows, strict=True) if rows else [[]] * 6
-        types = [pa.string(), pa.binary(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                                          ["lang", "term", "source", "count", "in_lang", "docs"])
-
-    for (lang, term), same in groupby(postings, key=lambda p: p[:2]):
-        counts: Counter = Counter()
-        docs = 0
-        for _, _, source, n, holding in same:
-            counts[source] += n
-            docs += holding
-        total = counts.total()
-        rows += [(lang, term, source, n, total, docs) for source, n in counts.items()]
-        if len(rows) > BATCH_ROWS:
-            yield batch()
-            rows = []
-    yield batch()
-
-
-def term_frequencies(docs: DataFrame, block_postings: int = BLOCK_POSTINGS) -> DataFrame:
-    """Occurrences of each term per language and source, in the whole language, and documents of the language with it.
-
-    Each group of language and source also has a row with the empty term.
+    """Frequencies of each term from the postings of all runs, with those of the whole language."""
+    for rows in _whole_terms(batches, _summed):
+        rows = _summed(rows)
+        starts = _starts(rows, "lang", "term")
+        sizes = np.diff(np.append(starts, rows.num_rows))
+        docs, in_lang = (np.repeat(np.add.reduceat(rows[c].to_numpy(), starts), sizes) for c in ("docs", "count"))
+        yield from rows.set_column(4, "docs", pa.array(docs)).append_column("in_lang", pa.array(in_lang)).to_batches()
+
+
+def term_frequencies(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """Occurrences of each term per language and source, documents of the language with it, and occurrences in the language.
+
+    Each source of a language also has a row with the empty term.
     """
     texts = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source")))
-    runs = texts.mapInArrow(lambda batches: _index(batches, block_postings), "lang string, term binary, source string, count long, docs long")
-    return runs.repartition("lang", "term").sortWithinPartitions("lang", "term").mapInArrow(_merged, FREQUENCY)
+    runs = texts.mapInArrow(lambda batches: _index(batches, block_chars), POSTING)
+    return runs.repartition("lang", "term").sortWithinPartitions("lang", "term", "source").mapInArrow(_merged, FREQUENCY)
 
 
 # Comparison ---------------------------------------------------------------------
@@ -118,35 +154,37 @@ def _apart(p: Column, q: Column) -> Column:
 
 
 def _corrections(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
-    """What terms in both of two sources change, per pair of sources, from rows in term order.
+    """What terms in both of two sources change, from rows in term order; a pair can have several rows.
 
-    Sums leave once there are ``most`` pairs, so a pair can have several rows.
+    About ``most`` pairs are compared at once, also where one term is in very many sources.
     """
-    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
-    held: Counter = Counter()
-
-    def batch() -> pa.RecordBatch:
-        keys = list(zip(*held, strict=True)) or [[]] * 3
-        return pa.RecordBatch.from_arrays([*(pa.array(k, pa.string()) for k in keys), pa.array(held.values(), pa.int64())],
-                                          ["lang", "source", "item", "value"])
-
     def apart(p: np.ndarray, q: np.ndarray) -> np.ndarray:
-        return (p[:, None] - q) ** 2 // q
-
-    for (lang, _), same in groupby(rows, key=lambda r: r[:2]):
-        _, _, sources, here, absent = zip(*same, strict=True)
-        p, none = np.array(here, np.int64), np.array(absent, np.int64)
-        changes = apart(p, p) - apart(p, none) - apart(none, p) + apart(none, none)
-        for source, row in zip(sources, changes.tolist(), strict=True):
-            for other, value in zip(sources, row, strict=True):
-                held[lang, source, other] += value
-        if len(held) > most:
-            yield batch()
-            held.clear()
-    yield batch()
-
-
-def _pairs(kept: DataFrame, groups: DataFrame, held_pairs: int) -> DataFrame:
+        return (p - q) ** 2 // q
+
+    for rows in _whole_terms(batches, lambda same: same):
+        starts = _starts(rows, "lang", "term")
+        sizes = np.diff(np.append(starts, rows.num_rows))
+        first, others = np.repeat(starts, sizes), np.repeat(sizes, sizes)
+        p, absent = rows["p"].to_numpy(), rows["absent"].to_numpy()
+        # One number per language and source.
+        group = rows.group_by(["lang", "source"], use_threads=False).aggregate([])
+        names = {key: i for i, key in enumerate(zip(group["lang"].to_pylist(), group["source"].to_pylist(), strict=True))}
+        number = np.array([names[key] for key in zip(rows["lang"].to_pylist(), rows["source"].to_pylist(), strict=True)])
+        cuts = np.flatnonzero(np.diff(np.cumsum(others) // most)) + 1
+        for chosen in np.split(np.arange(rows.num_rows), cuts):
+            n = others[chosen]
+            a = np.repeat(chosen, n)
+            b = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first[chosen], n)
+            changes = apart(p[a], p[b]) - apart(p[a], absent[b]) - apart(absent[a], p[b]) + apart(absent[a], absent[b])
+            pairs, at = np.unique(number[a] * len(names) + number[b], return_inverse=True)
+            sums = np.zeros(len(pairs), np.int64)
+            np.add.at(sums, at, changes)
+            mine, theirs = (group.take(pa.array(x)) for x in np.divmod(pairs, len(names)))
+            yield pa.RecordBatch.from_pydict({"lang": mine["lang"].combine_chunks(), "source": mine["source"].combine_chunks(),
+                                              "item": theirs["source"].combine_chunks(), "value": sums})
+
+
+def _pairs(kept: DataFrame, groups: DataFrame, pairs_at_once: int) -> DataFrame:
     """The divergence of each source from each other source of its language."""
     # Terms of a source that the other one lacks count by how often they occur, so equal counts are one row.
     alike = kept.groupBy("lang", "source", "p").agg(F.count("*").alias("n"))
@@ -161,13 +199,13 @@ def _pairs(kept: DataFrame, groups: DataFrame, held_pairs: int) -> DataFrame:
     there = only.select("lang", F.col("item").alias("source"), F.col("source").alias("item"),
                         (F.col("n") * (_apart(theirs, p) - _apart(theirs, mine))).alias("value"))
     both = kept.select("lang", "term", "source", "p", "absent").repartition("lang", "term") \
-        .sortWithinPartitions("lang", "term").mapInArrow(lambda batches: _corrections(batches, held_pairs), CORRECTION).where(differ)
+        .sortWithinPartitions("lang", "term").mapInArrow(lambda batches: _corrections(batches, pairs_at_once), CORRECTION).where(differ)
     parts = base.unionByName(here).unionByName(there).unionByName(both)
     return parts.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
 
 
-def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200, block_postings: int = BLOCK_POSTINGS,
-                      held_pairs: int = HELD_PAIRS) -> DataFrame:
+def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200, block_chars: int = BLOCK_CHARS,
+                      pairs_at_once: int = PAIRS_AT_ONCE) -> DataFrame:
     """How each source's word use differs from the other sources of its language, and which words it overuses.
 
     ``docs`` has text, lang and source; NULLs count as empty, other columns are
@@ -175,11 +213,11 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200,
     Returns lang, source, part, item, value and rank, from the highest value
     down and by item where values are equal: part ``pair`` has all other sources of the
     language; part ``term`` the ``top_terms`` terms used more than in the
-    language as a whole. ``block_postings`` and ``held_pairs`` bound a task's memory
+    language as a whole. ``block_chars`` and ``pairs_at_once`` bound a task's memory
     and don't change the result. A language with one source has no pairs, and repeated
     rows count each time.
     """
-    index = written(term_frequencies(docs, block_postings), "term-frequencies")
+    index = written(term_frequencies(docs, block_chars), "term-frequencies")
     used = index.where((F.col("docs") >= min_docs) & (F.length("term") > 0))
     languages = used.groupBy("lang").agg(F.count_distinct("term").alias("terms"), F.sum("count").alias("lang_total"))
     totals = used.groupBy("lang", "source").agg(F.sum("count").alias("total"))
@@ -190,8 +228,8 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top_terms: int = 200,
     kept = used.join(groups, ["lang", "source"]).withColumns(
         {"p": _share("count", "total", "terms"), "q": _share("in_lang", "lang_total", "terms")})
     terms = kept.where(F.col("p") > F.col("q")) \
-        .select("lang", "source", F.lit("term").alias("part"), F.col("term").cast("string").alias("item"), _apart(F.col("p"), F.col("q")).alias("value"))
-    pairs = _pairs(kept, groups, held_pairs)
+        .select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), _apart(F.col("p"), F.col("q")).alias("value"))
+    pairs = _pairs(kept, groups, pairs_at_once)
     # Sources of a language without kept terms don't differ.
     everyone = index.where(F.length("term") == 0).select("lang", "source").distinct()
     silent = everyone.join(languages, "lang", "left_anti")

@@ -51,7 +51,7 @@ def test_all_terms_of_all_pairs(spark):
     docs += [("", "en", "empty"), (None, None, None), ("lonely words here", None, "a"), ("word " * 20_000, "fr", "long"), *[("same row", "de", "one")] * 3]
     check(spark, docs)
     # Small blocks, so that tasks write several runs and hand on pairs in between.
-    check(spark, docs, min_docs=1, top_terms=4, block_postings=100, held_pairs=3)
+    check(spark, docs, min_docs=1, top_terms=4, block_chars=100, pairs_at_once=3)
 
 
 def test_no_documents(spark):
