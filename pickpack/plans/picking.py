@@ -98,9 +98,12 @@ def _priced_consignment_lines(t: Tables, consignments: DataFrame) -> DataFrame:
     cl = live(t.consignment_lines).select(
         "consignment_pk", "order_line_pk", F.col("quantity").alias("line_qty"), "shipped_quantity")
     x = cl.join(consignments, "consignment_pk", "inner")
-    ol = _distinct_lines(t)
+    # Repeated copies of a line are removed under the keys that the join needs, so order lines are shuffled once.
+    ol = live(t.order_lines).groupBy(F.col("pk").alias("oren_pk"), F.col("order_pk").alias("line_order_pk")).agg(
+        F.collect_set(F.struct("product_pk", F.col("quantity").alias("ordered_quantity"), "total_price")).alias("versions"))
     x = x.join(ol, (x["order_line_pk"] == ol["oren_pk"]) & (x["order_pk"] == ol["line_order_pk"]),
                "inner")
+    x = x.select(*consignments.columns, "oren_pk", "line_qty", "shipped_quantity", F.inline("versions"))
     return x.select(*consignments.columns, "oren_pk", "line_qty", "shipped_quantity",
                     _unit_price(), _unit_discount())
 

@@ -300,4 +300,8 @@ def dispatch_deadline_rolling(t: Tables, as_of=None,
     """The dispatch deadline report over completions of the last
     ``lookback_days`` days before ``as_of``'s date (no upper bound)."""
     floor = F.date_sub(timefns.ntz(timefns.resolve_as_of(as_of)).cast("date"), lookback_days)
-    return _ranked(_dispatch_rows(t, floor))
+    # Few consignments are recent, so other lines go before any are shuffled.
+    recent = live(t.consignments).where(rules.completed_ts().cast("date") >= floor) \
+        .select(F.col("pk").alias("consignment_pk")).distinct()
+    lines = t.consignment_lines.join(recent, "consignment_pk", "left_semi")
+    return _ranked(_dispatch_rows(t.with_frames(consignment_lines=lines), floor))
