@@ -52,7 +52,8 @@ class TextEncoder(dict):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
     def __missing__(self, chunk: str) -> bytes:
-        if self.direct and chunk and max(chunk) < SIMPLE_END and "<|" not in chunk:
+        # Control characters are ids of their own, which the pattern above doesn't know.
+        if self.direct and chunk.isprintable() and chunk and max(chunk) < SIMPLE_END and "<|" not in chunk:
             ids = self._pieces(chunk)
         else:
             ids = self._by_tokenizer(chunk)

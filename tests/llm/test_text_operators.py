@@ -3,11 +3,14 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
+from pickpack.llm import decontamination
 from pickpack.llm.decontamination import LEAST_COMMON, PASSAGE_WORDS, STEP_WORDS, find_leaks, longest_common
 from pickpack.llm.languages import fit, identify
 from pickpack.llm.main_text import extract_main_text
 from pickpack.llm.personal_data import find_personal_data
+from pickpack.llm.word_arrays import ALPHANUMERIC, find_words, slices
 
 # All names, addresses and numbers below are made up for the tests.
 
@@ -121,5 +124,32 @@ def test_reworded_passages_of_many_items_as_by_brute_force(spark, table):
         docs.append(words(chooser.randint(0, 100)) + item + words(chooser.randint(0, 100)))
     expected = {(d, i) for d, text in enumerate(docs) for i, item in enumerate(items) if _holds(text, item)}
     rows = [[(i, " ".join(f"w{w}" for w in t)) for i, t in enumerate(texts)] for texts in (docs, items)]
-    found = find_leaks(table(rows[0]), spark.createDataFrame(rows[1], "item_id long, text string"))
-    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
+    found = {(r.doc_id, r.item_id) for r in find_leaks(table(rows[0]), spark.createDataFrame(rows[1], "item_id long, text string")).collect()}
+    # The latent search adds items that are reworded further, and nothing that isn't there.
+    planted = {(i, 2 * i) for i in range(300)}
+    assert expected < found and found - expected <= planted
+
+
+def test_only_the_latent_search_proposes_a_reordered_item(spark, monkeypatch):
+    chooser = random.Random(7)
+    items = [[f"i{n}w{k}" for k in range(30)] for n in range(20)]
+    # The last twelve words come first, so no more than 18 of 30 follow in order.
+    text = [f"d{chooser.randrange(900)}" for _ in range(80)]
+    docs = [(i, " ".join(chooser.choices(text, k=90))) for i in range(20)] + [(50, " ".join(text[:40] + items[3][18:] + items[3][:18] + text[40:]))]
+    frames = [spark.createDataFrame(docs, "doc_id long, text string"),
+              spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")]
+    index = decontamination.build_index(*frames)
+
+    def found():
+        return [(docs[begin + leak[0]][0], leak[1]) for begin, _, data, offsets in slices(pa.array([t for _, t in docs]))
+                for leak in index.leaks(find_words(data, offsets, ALPHANUMERIC))]
+
+    assert found() == [(50, 3)]
+    monkeypatch.setattr(decontamination, "LEAST_COSINE", 2)
+    assert found() == []
+
+
+def test_short_items_stand_as_they_are(spark, table):
+    benchmark = spark.createDataFrame([(0, "Who wrote dark matter?"), (1, "seven green lamps"), (2, "the end")], "item_id long, text string")
+    docs = [(0, "Ask: who wrote Dark Matter, and when"), (1, "who else wrote dark matter"), (2, "seven green lamps"), (3, "seven lamps green"), (4, "the end")]
+    assert {(r.doc_id, r.item_id) for r in find_leaks(table(docs), benchmark).collect()} == {(0, 0), (2, 1)}

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from pickpack.llm.packing import pack, sequences
 from pickpack.llm.token_files import read_token_files, write_token_files
-from pickpack.llm.token_ids import default_tokenizer
+from pickpack.llm.token_ids import TextEncoder, default_tokenizer
 from pickpack.sources.sinks import new_folder
 
 TEXTS = [None, "", "Hello, world!", "  two  blanks\n\n", "naïve café 東京 🙂", "x" * 3000, "the cat sat " * 2000, "Hello, world!"]
@@ -79,3 +79,10 @@ def test_every_window_has_the_target_proportions(spark):
         tokens[(p.sequence_id * 256 + p.offset) // 4096][p.source] += p.length
     for window in range(2 * books // 4096 - 1):
         assert tokens[window]["books"] / tokens[window].total() == pytest.approx(0.5, abs=0.1)
+
+
+def test_ids_of_control_characters_and_accents():
+    encoder, tokenizer = TextEncoder(default_tokenizer()), Tokenizer.from_file(default_tokenizer())
+    for c in map(chr, range(0x250)):
+        for text in (c, f"ab{c}cd", f"ab {c}{c} cd.{c}"):
+            assert encoder.encode(text) == struct.pack(f"<{len(ids := tokenizer.encode(text, add_special_tokens=False).ids)}I", *ids), repr(text)
