@@ -20,20 +20,29 @@ from pickpack.llm.shared_tables import written
 from pickpack.llm.token_ids import default_tokenizer
 
 
+def _free_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    while name.lower() in {c.lower() for c in docs.columns}:
+        name += "_"
+    return name
+
+
 def known_language(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Documents in one of the learned languages; others, and those without any letters, go. A missing lang is filled in."""
-    named = docs.withColumn("lang_pred", language(F.col("text"), fit(docs))).where(F.col("lang_pred") != UNKNOWN)
-    return named.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    found = _free_name(docs, "found")
+    named = docs.withColumn(found, language(F.col("text"), fit(docs))).where(F.col(found) != UNKNOWN)
+    return named.withColumn("lang", F.coalesce("lang", found)).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest doc_id."""
     # Written, so that all steps see the same row numbers.
-    rows = written(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
-    kept = groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(first).select("first.row")
-    return rows.join(kept, "row", "left_semi").select(docs.columns)
+    row = _free_name(docs, "row")
+    rows = written(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicate_groups(rows.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row)).alias("first")
+    kept = groups.join(rows.select(row, "doc_id"), row).groupBy("component_id").agg(first).select(F.col("first")[row].alias(row))
+    return rows.join(kept, row, "left_semi").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
