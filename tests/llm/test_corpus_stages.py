@@ -36,3 +36,17 @@ def test_texts_in_scripts_of_no_learned_language_go(spark):
             (5, "the house и", None)]
     left = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, COLUMNS), "")
     assert {r.doc_id: r.lang for r in left.collect()} == {1: "en", 2: "de", 5: "en"}
+
+
+def test_further_columns_stay_as_they_are(spark):
+    docs = spark.createDataFrame([(1, _text("a"), "en", 70, "x", 7), (2, _text("a"), None, 80, None, 8), (3, _text("b"), None, 90, "y", 9)],
+                                 f"{COLUMNS}, row int, found string, component_id int")
+    named = corpus_pipeline.known_language(spark, docs, "")
+    assert sorted(tuple(r)[2:] for r in named.collect()) == [("en", 70, "x", 7), ("en", 80, None, 8), ("en", 90, "y", 9)]
+    assert sorted(tuple(r)[3:] for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()) == [(70, "x", 7), (90, "y", 9)]
+
+
+def test_no_documents(spark, tmp_path):
+    spark.createDataFrame([], f"{COLUMNS}, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(0, _text("d"))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
