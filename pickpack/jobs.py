@@ -353,18 +353,9 @@ def consignment_versions_upsert_job(spark: SparkSession, path: str, folder: str
     from pickpack.streaming import sources, upsert
 
     folder = folder or new_folder(spark, "consignment-upsert")
-    q = upsert.start_upsert(sources.stream_table(spark, path, "consignments"),
-                            f"{folder}/table", f"{folder}/checkpoint")
-    q.awaitTermination()
-    return spark.read.schema(upsert_schema()).parquet(f"{folder}/table")
-
-
-def upsert_schema():
-    from pyspark.sql.types import StructType
-
-    from pickpack.sources.schemas import CONSIGNMENTS
-
-    return StructType([f for f in CONSIGNMENTS.fields if f.name not in ("is_current", "is_deleted")])
+    versions = sources.stream_table(spark, path, "consignments")
+    upsert.start_upsert(versions, folder).awaitTermination()
+    return upsert.current_table(versions, folder).read()
 
 
 def open_consignments_live_job(spark: SparkSession, path: str, as_of=AS_OF,
@@ -374,10 +365,10 @@ def open_consignments_live_job(spark: SparkSession, path: str, as_of=AS_OF,
 
     folder = folder or new_folder(spark, "open-consignments")
     t = load_tables(spark, path)
-    stream = live_reports.envelope(sources.stream_table(spark, path, "consignments"))
+    stream = sources.stream_table(spark, path, "consignments")
     q = live_reports.start_incremental(t, stream, live_reports.open_orders_batch, folder, as_of=as_of)
     q.awaitTermination()
-    return live_reports.read_result(spark, folder, live_reports.OPEN_ORDERS_SCHEMA)
+    return live_reports.read_current(spark, folder, live_reports.OPEN_ORDERS)
 
 
 def pick_success_streaming_job(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
@@ -390,7 +381,7 @@ def pick_success_streaming_job(spark: SparkSession, path: str, folder: str | Non
                                    sources.stream_table(spark, path, "consignment_lines"))
     q = live_reports.start_incremental(t, stream, live_reports.pick_success_batch, folder)
     q.awaitTermination()
-    return live_reports.read_result(spark, folder, live_reports.PICK_SUCCESS_SCHEMA)
+    return live_reports.read_pick_success(spark, folder)
 
 
 def pickup_sla_streaming_job(spark: SparkSession, path: str, as_of=AS_OF,
@@ -400,10 +391,10 @@ def pickup_sla_streaming_job(spark: SparkSession, path: str, as_of=AS_OF,
 
     folder = folder or new_folder(spark, "pickup-sla-stream")
     t = load_tables(spark, path)
-    stream = live_reports.envelope(sources.stream_table(spark, path, "consignments"))
+    stream = sources.stream_table(spark, path, "consignments")
     q = live_reports.start_incremental(t, stream, live_reports.pickup_sla_batch, folder, as_of=as_of)
     q.awaitTermination()
-    return live_reports.read_result(spark, folder, live_reports.PICKUP_SLA_SCHEMA)
+    return live_reports.read_current(spark, folder, live_reports.PICKUP_SLA)
 
 
 def overdue_parcels_live_job(spark: SparkSession, path: str, as_of=AS_OF, folder: str | None = None) -> DataFrame:

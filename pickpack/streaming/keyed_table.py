@@ -45,16 +45,17 @@ class KeyedTable:
         return (self.spark.read.schema(stored).parquet(*paths)
                 .where(F.col("_batch") == F.element_at(current, F.col("_bucket"))).select(*self.schema.names))
 
-    def read(self) -> DataFrame:
-        """All rows as of the last committed batch."""
-        return self._rows(self._versions())
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows as of the last committed batch, or of the last one before batch ``before``."""
+        return self._rows(self._versions(before))
 
     def replace(self, batch_id: int, keys: DataFrame, rows: DataFrame) -> None:
         """Let ``rows`` take the place of all rows of ``keys``; keys without new rows leave the table."""
         versions = self._versions(before=batch_id)
         touched = [r[0] for r in keys.select(self._bucket()).distinct().collect()]
         old = self._rows({b: v for b, v in versions.items() if b in touched})
-        new = old.join(keys.select(self.key).distinct(), self.key, "left_anti").select(*self.schema.names) \
+        replaced = keys.select(F.col(self.key).alias("_key")).distinct()
+        new = old.join(replaced, F.col(self.key).eqNullSafe(F.col("_key")), "left_anti") \
             .unionByName(rows.select(*self.schema.names))
         (new.withColumns({"_batch": F.lit(batch_id).cast("int"), "_bucket": self._bucket()})
          .write.mode("overwrite").parquet(f"{self.folder}/rows/batch-{batch_id}"))

@@ -1,28 +1,31 @@
 """Reports kept current while consignments (and their lines) stream in.
 
-Each micro-batch lands in bronze tables. The open-order list is then computed
-anew; of the aggregated reports, only the date partitions that the batch can
-change, which replace their predecessors. A replayed batch rewrites the same
-bronze folder and the same partitions, so restarts neither lose nor repeat
-rows.
+The open-order list and the pickup SLA keep one table of current consignments;
+a micro-batch changes only the consignments it has rows of, and then the
+consignment codes or send dates that these had before or have now. Pick success
+counts all versions, so its rows land as they are, and a batch computes the
+completion dates anew that it can change. A replayed batch replaces what its
+first run wrote, so restarts neither lose nor repeat rows.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from pickpack import config
 from pickpack.functions import rules
 from pickpack.operators.versions import is_live, live
 from pickpack.plans import open_orders, picking, service
 from pickpack.sources.schemas import SCHEMAS
+from pickpack.sources.sinks import materialize
 from pickpack.sources.tables import Tables
+from pickpack.streaming.keyed_table import KeyedTable
 
 # Incrementally recomputed reports -------------------------------------------------------
 
@@ -30,22 +33,17 @@ _C_COLS = [f.name for f in SCHEMAS["consignments"].fields]
 _L_COLS = [f.name for f in SCHEMAS["consignment_lines"].fields]
 
 
-def envelope(consignments: DataFrame | None = None, lines: DataFrame | None = None) -> DataFrame:
+def envelope(consignments: DataFrame, lines: DataFrame) -> DataFrame:
     """One stream of both row kinds: ``kind`` plus both column sets, the other
     kind's columns NULL. A single query then applies batches in order."""
-    parts = []
-    if consignments is not None:
-        parts.append(consignments.select(
-            F.lit("c").alias("kind"), *[F.col(c).alias("c_" + c) for c in _C_COLS],
-            *[F.lit(None).cast(SCHEMAS["consignment_lines"][c].dataType).alias("l_" + c)
-              for c in _L_COLS]))
-    if lines is not None:
-        parts.append(lines.select(
-            F.lit("l").alias("kind"),
-            *[F.lit(None).cast(SCHEMAS["consignments"][c].dataType).alias("c_" + c)
-              for c in _C_COLS],
-            *[F.col(c).alias("l_" + c) for c in _L_COLS]))
-    return reduce(DataFrame.unionByName, parts)
+    def columns(name: str, prefix: str, filled: bool) -> list[Column]:
+        return [(F.col(f.name) if filled else F.lit(None).cast(f.dataType)).alias(prefix + f.name) for f in SCHEMAS[name].fields]
+
+    def rows(frame: DataFrame, kind: str) -> DataFrame:
+        return frame.select(F.lit(kind).alias("kind"), *columns("consignments", "c_", kind == "c"),
+                            *columns("consignment_lines", "l_", kind == "l"))
+
+    return rows(consignments, "c").unionByName(rows(lines, "l"))
 
 
 def _unwrap(batch: DataFrame, kind: str, prefix: str, cols: list[str]) -> DataFrame:
@@ -63,27 +61,11 @@ class _Bronze:
         rows.write.mode("overwrite").parquet(f"{self.folder}/{name}/batch_id={batch_id}")
 
     def read(self, name: str) -> DataFrame:
-        return self._landed(name).drop("batch_id")
-
-    def _landed(self, name: str) -> DataFrame:
-        schema = StructType([*SCHEMAS[name].fields, StructField("batch_id", LongType())])
         try:
-            return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
+            return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}")
         except AnalysisException:
             # Nothing has landed yet.
-            return self.spark.createDataFrame([], schema)
-
-    def newest(self, name: str) -> DataFrame:
-        """Live rows that no later one has replaced.
-
-        Rows of one key that arrive together all count, as does a repeat of
-        one of them; a different live row in a later batch replaces them.
-        """
-        columns = SCHEMAS[name].names
-        arrived = F.min("batch_id").over(Window.partitionBy(*columns))
-        last = F.max("arrived").over(Window.partitionBy("pk"))
-        return self._landed(name).where(is_live()).withColumn("arrived", arrived).withColumn("last", last) \
-            .where("arrived = last").select(*columns)
+            return self.spark.createDataFrame([], SCHEMAS[name])
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition: str):
@@ -97,9 +79,9 @@ def _completion_dates(consignments: DataFrame, orders: DataFrame) -> DataFrame:
     return c.join(orders, "order_pk", "left_semi").select("day").distinct()
 
 
-def pick_success_batch(t: Tables, bronze: _Bronze, batch: DataFrame, batch_id: int,
-                       result_path: str, since=config.DEFAULT_SINCE):
+def pick_success_batch(t: Tables, folder: str, batch: DataFrame, batch_id: int, since=config.DEFAULT_SINCE):
     """Apply one micro-batch to the streamed pick-success table."""
+    bronze = _Bronze(t.spark, f"{folder}/bronze")
     new_c = _unwrap(batch, "c", "c_", _C_COLS)
     new_l = _unwrap(batch, "l", "l_", _L_COLS)
     bronze.land("consignments", new_c, batch_id)
@@ -116,43 +98,64 @@ def pick_success_batch(t: Tables, bronze: _Bronze, batch: DataFrame, batch_id: i
     day_cons = cons.join(days, rules.completed_ts().cast("date") == days["day"], "left_semi")
     rows = picking.fulfilment_lines(full.with_frames(consignments=day_cons), since=since)
     out = picking._two_level(rows, [], gated=True, with_sales=True)
-    _overwrite_partitions(out, result_path, "fk_created_date")
+    _overwrite_partitions(out, f"{folder}/result", "fk_created_date")
 
 
-def pickup_sla_batch(t: Tables, bronze: _Bronze, batch: DataFrame, batch_id: int,
-                     result_path: str, as_of=None):
-    """Apply one micro-batch to the streamed pickup SLA table: only the send
-    dates of the new rows can change."""
-    new_c = _unwrap(batch, "c", "c_", _C_COLS)
-    bronze.land("consignments", new_c, batch_id)
-    cons = bronze.newest("consignments")
-    touched = bronze.read("consignments").join(new_c.select("pk").distinct(), "pk", "left_semi")
-    days = t.small(f"touched_sent_days_{batch_id}",
-                   touched.select(F.col("sent_ts").cast("date").alias("day")).distinct(), 100_000)
-    day_cons = cons.join(days, F.col("sent_ts").cast("date") == days["day"], "left_semi")
-    out = service.pickup_sla(t.with_frames(consignments=day_cons), as_of)
-    _overwrite_partitions(out, result_path, "stw_date")
+def _merged(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Live rows per ``pk`` once ``new`` has arrived.
+
+    A row that differs from all the old ones of its key replaces them. Rows
+    that arrive together all count, and so does a repeat of a current row.
+    """
+    columns = SCHEMAS["consignments"].names
+    both = old.withColumn("_old", F.lit(1)).unionByName(new.withColumn("_old", F.lit(0)))
+    rows = both.groupBy(*columns).agg(F.sum("_old").alias("_old"), F.count("*").cast("int").alias("_n"))
+    changed = F.max(F.col("_old") == 0).over(Window.partitionBy("pk"))
+    return rows.withColumn("_changed", changed).where(~F.col("_changed") | (F.col("_old") == 0)) \
+        .select(*columns, F.explode(F.array_repeat(F.lit(0), F.col("_n")))).select(*columns)
+
 
+def _update(t: Tables, folder: str, batch: DataFrame, batch_id: int, schema: str, key: str, value: Column,
+            report: Callable[[Tables], DataFrame]) -> None:
+    """Merge ``batch`` into the current consignments, and compute those rows of ``report`` anew whose ``key`` it can change.
 
-def open_orders_batch(t: Tables, bronze: _Bronze, batch: DataFrame, batch_id: int,
-                      result_path: str, as_of=None, min_year: int = config.OPEN_ORDER_MIN_YEAR):
+    ``value`` tells from a consignment which key its report rows have.
+    """
+    current = KeyedTable(t.spark, f"{folder}/current", SCHEMAS["consignments"], "pk")
+    new = batch.where(is_live()).persist()
+    try:
+        pks = new.select(F.col("pk").alias("_pk")).distinct()
+        old = current.read(before=batch_id).join(pks, F.col("pk").eqNullSafe(F.col("_pk")), "left_semi")
+        keys = materialize(old.unionByName(new).select(value.alias(key)).distinct(), "touched-keys")
+        current.replace(batch_id, new, _merged(old, new))
+    finally:
+        new.unpersist()
+    touched = current.read().join(keys, value.eqNullSafe(F.col(key)), "left_semi")
+    _result(t.spark, folder, schema, key).replace(batch_id, keys, report(t.with_frames(consignments=touched)))
+
+
+def pickup_sla_batch(t: Tables, folder: str, batch: DataFrame, batch_id: int, as_of=None):
+    """Apply one micro-batch to the pickup SLA. A pickup whose send date moves leaves its old date."""
+    _update(t, folder, batch, batch_id, *PICKUP_SLA, F.col("sent_ts").cast("date"),
+            lambda current: service.pickup_sla(current, as_of))
+
+
+def open_orders_batch(t: Tables, folder: str, batch: DataFrame, batch_id: int, as_of=None,
+                      min_year: int = config.OPEN_ORDER_MIN_YEAR):
     """Apply one micro-batch to the list of open consignments: new ones join
     it, and those that a later version closes or cancels leave it."""
-    bronze.land("consignments", _unwrap(batch, "c", "c_", _C_COLS), batch_id)
-    current = t.with_frames(consignments=bronze.newest("consignments"))
-    open_orders.open_order_ageing(current, as_of, min_year).write.mode("overwrite").parquet(result_path)
+    _update(t, folder, batch, batch_id, *OPEN_ORDERS, F.col("code"),
+            lambda current: open_orders.open_order_ageing(current, as_of, min_year))
 
 
 def start_incremental(t: Tables, stream: DataFrame, apply_batch, folder: str,
                       available_now: bool = True, **params) -> StreamingQuery:
-    """Run ``apply_batch`` over each micro-batch of ``stream``. Bronze
-    tables, the result and the checkpoint live under ``folder``."""
+    """Run ``apply_batch`` over each micro-batch of ``stream``. Its tables,
+    the result and the checkpoint live under ``folder``."""
     folder = folder.rstrip("/")
-    bronze = _Bronze(t.spark, f"{folder}/bronze")
-    result = f"{folder}/result"
 
     def run(batch: DataFrame, batch_id: int):
-        apply_batch(t, bronze, batch, batch_id, result, **params)
+        apply_batch(t, folder, batch, batch_id, **params)
 
     writer = stream.writeStream.foreachBatch(run).option("checkpointLocation",
                                                          f"{folder}/checkpoint")
@@ -163,14 +166,24 @@ def start_incremental(t: Tables, stream: DataFrame, apply_batch, folder: str,
 
 PICK_SUCCESS_SCHEMA = ("fy_pw string, fk_created_date date, state string, state_abv string, store_no string, ofc_type string, "
                        "consignments long, units_assigned long, units_completed long, wk_net_sales double")
-PICKUP_SLA_SCHEMA = ("fy_pw string, stw_date date, total_con_count long, state_name string, location_code string, "
-                     "location_name string, sla_achieved_count long")
-OPEN_ORDERS_SCHEMA = "fy_pw string, state string, state_abv string, ofc_type string, order_age int, conno string"
+#: Columns of a report, and the one by which its rows are replaced.
+PICKUP_SLA = ("fy_pw string, stw_date date, total_con_count long, state_name string, location_code string, "
+              "location_name string, sla_achieved_count long", "stw_date")
+OPEN_ORDERS = ("fy_pw string, state string, state_abv string, ofc_type string, order_age int, conno string", "conno")
+
+
+def _result(spark: SparkSession, folder: str, schema: str, key: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder.rstrip('/')}/result", StructType.fromDDL(schema), key)
+
+
+def read_current(spark: SparkSession, folder: str, report: tuple[str, str]) -> DataFrame:
+    """``PICKUP_SLA`` or ``OPEN_ORDERS`` as of the last batch; empty if no row has qualified or arrived yet."""
+    return _result(spark, folder, *report).read()
 
 
-def read_result(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The report as of the last batch; empty if no row has qualified or arrived yet."""
+def read_pick_success(spark: SparkSession, folder: str) -> DataFrame:
+    """Pick success as of the last batch; empty if no row has qualified or arrived yet."""
     try:
-        return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/result")
+        return spark.read.schema(PICK_SUCCESS_SCHEMA).parquet(f"{folder.rstrip('/')}/result")
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], PICK_SUCCESS_SCHEMA)

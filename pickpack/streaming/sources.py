@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pickpack.sources.schemas import SCHEMAS
@@ -14,14 +12,11 @@ def stream_table(spark: SparkSession, root: str, name: str,
     """Read table ``name`` under ``root`` as a stream of row versions, with
     its declared schema.
 
-    A folder ``<root>/<name>.parquet`` is streamed as it fills with files;
-    a single file of that name is picked out of ``root`` by name.
+    ``<root>/<name>.parquet`` may be a single file or a folder that fills
+    with files, in any store that Spark can read.
     """
-    root = root.rstrip("/")
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder = f"{root}/{name}.parquet"
-    if "://" in root or os.path.isdir(folder):
-        return reader.parquet(folder)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    # Spark streams a plain path only if it is a folder, but a pattern also if it matches a file.
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parque[t]")

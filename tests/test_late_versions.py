@@ -41,6 +41,36 @@ def test_later_version_of_a_pickup_counts_once(spark, tmp_path):
     assert [(r.total_con_count, r.sla_achieved_count) for r in second] == [(1, 1)]
 
 
+def test_pickup_that_moves_or_is_cancelled_leaves_its_old_day(spark, tmp_path):
+    def pickup(pk, sent, **changes):
+        return consignment(pk, 1, status="PICKED", ctype="INSTORE_PICKUP", sent=sent, promise="2024-01-04 15:00:00", **changes)
+
+    root = write(build(spark, sales_orders=[order(1)], consignments=[pickup(1, "2024-01-02 09:00:00"), pickup(2, "2024-01-03 09:00:00")]),
+                 tmp_path / "in")
+    folder = str(tmp_path / "out")
+
+    def days():
+        return sorted((str(r.stw_date), r.total_con_count) for r in jobs.pickup_sla_streaming_job(spark, root, folder=folder).collect())
+
+    assert days() == [("2024-01-02", 1), ("2024-01-03", 1)]
+    write(build(spark, consignments=[pickup(1, "2024-01-03 10:00:00")]), root, ["consignments"], "append")
+    assert days() == [("2024-01-03", 2)]
+    write(build(spark, consignments=[pickup(2, "2024-01-03 09:00:00", cancelled="2024-01-03 11:00:00")]), root, ["consignments"], "append")
+    assert days() == [("2024-01-03", 1)]
+
+
+def test_later_row_takes_the_place_of_an_earlier_one(spark, tmp_path):
+    root = write(build(spark, consignments=[consignment(1, 1), consignment(2, 1)]), tmp_path / "in")
+    folder = str(tmp_path / "out")
+
+    def orders():
+        return sorted((r.pk, r.order_pk) for r in jobs.consignment_versions_upsert_job(spark, root, folder=folder).collect())
+
+    assert orders() == [(1, 1), (2, 1)]
+    write(build(spark, consignments=[consignment(1, 7), consignment(2, 8, current=False), consignment(3, 9)]), root, ["consignments"], "append")
+    assert orders() == [(1, 7), (2, 1), (3, 9)]
+
+
 def test_streams_without_a_qualifying_row_are_empty(spark, tmp_path):
     root = write(build(spark, consignments=[consignment(1, 1, current=False)]), tmp_path / "in")
     assert jobs.pickup_sla_streaming_job(spark, root).collect() == []
