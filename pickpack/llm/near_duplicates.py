@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickpack.llm.components import components
@@ -35,6 +35,8 @@ SIMILARITY = 75
 #: two with a chance of 2 in 100,000.
 BANDS = 50
 BAND_VALUES = 5
+#: Runs are counted in this many cells (as a power of two) to tell frequent ones from rare ones.
+CELL_BITS = 19
 
 _HASHES = BANDS * BAND_VALUES // 2
 _RANDOM = mix(np.arange(1, 2 * _HASHES + 1, dtype=np.uint64) * np.uint64(BASE))
@@ -116,6 +118,48 @@ def _sizes_fit(a: str, b: str) -> Column:
     return 100 * F.least(a, b) >= SIMILARITY * F.greatest(a, b)
 
 
+def _cells(runs: np.ndarray) -> np.ndarray:
+    return (runs.view(np.uint64) >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+
+
+def _frequencies(sets: DataFrame) -> np.ndarray:
+    """How many runs of all ``sets`` fall in each of a fixed number of cells; a frequent run's cell stands out."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << CELL_BITS, np.int64)
+        for batch in batches:
+            total += np.bincount(_cells(batch["runs"].flatten().to_numpy()), minlength=len(total))
+        filled = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"cell": filled, "n": total[filled]})
+
+    counted = sets.select("runs").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(1 << CELL_BITS, np.int64)
+    total[counted["cell"].to_numpy()] = counted["n"].to_numpy()
+    return total
+
+
+def _early_runs(sets: DataFrame) -> DataFrame:
+    """The first runs of each set, from the rarest on, while enough are left for an overlap with a set of its size."""
+    frequency = _frequencies(sets)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            early, left = [], []
+            for runs in batch["runs"]:
+                runs = runs.values.to_numpy()
+                # Documents agree on this order, as it depends on the run alone.
+                order = np.lexsort((runs, frequency[_cells(runs)]))
+                early.append(runs[order[:len(runs) - -(-SIMILARITY * len(runs) // 100) + 1]])
+                left.append(len(runs) - np.arange(len(early[-1])))
+            row = np.repeat(np.arange(batch.num_rows), [len(e) for e in early])
+            sizes = pa.array([len(runs) for runs in batch["runs"]], pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([np.zeros(0, np.int64), *early])), batch["doc_id"].take(pa.array(row)),
+                 batch["component"].take(pa.array(row)), sizes.take(pa.array(row)),
+                 pa.array(np.concatenate([np.zeros(0, np.int64), *left]))], ["run", "doc_id", "component", "n", "left"])
+
+    return sets.select("doc_id", "component", "runs").mapInArrow(run, "run long, doc_id long, component long, n long, left long")
+
+
 def _across(sets: DataFrame) -> DataFrame:
     """Pairs (a, b) of ``sets`` (doc_id, runs, component) from different components that may be similar enough.
 
@@ -124,12 +168,9 @@ def _across(sets: DataFrame) -> DataFrame:
     the whole overlap. Most documents that share only a frequent text fail
     this, as their own runs come first.
     """
-    runs = written(sets.select("doc_id", "component", F.size("runs").alias("n"), F.explode("runs").alias("run")), "runs")
-    shared = runs.groupBy("run").agg(F.count("*").alias("documents"), F.min("component").alias("low"), F.max("component").alias("high"))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("documents", "run"))
-    early = runs.join(shared, "run").withColumn("left", F.col("n") + 1 - place) \
-        .where((F.col("low") < F.col("high")) & (100 * F.col("left") >= SIMILARITY * F.col("n")))
-    early = written(early.select("run", "doc_id", "component", "n", "left"), "rarest-runs")
+    early = written(_early_runs(written(sets, "apart")), "early-runs")
+    shared = early.groupBy("run").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    early = written(early.join(shared.select("run"), "run"), "rarest-runs")
     one, other = (early.select("run", *(F.col(c).alias(f"{c}_{s}") for c in early.columns[1:])) for s in "ab")
     one = one.where((100 + SIMILARITY) * F.col("left_a") >= 2 * SIMILARITY * F.col("n_a"))  # the smaller set of a pair
     overlap = SIMILARITY * (F.col("n_a") + F.col("n_b"))

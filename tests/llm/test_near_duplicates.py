@@ -3,7 +3,7 @@
 import random
 import re
 
-from pickpack.llm.near_duplicates import near_duplicate_groups
+from pickpack.llm.near_duplicates import _across, near_duplicate_groups
 
 
 def brute_force(rows):
@@ -54,3 +54,17 @@ def test_large_group_with_members_too_far_apart(table):
 
 def test_no_rows(table):
     assert near_duplicate_groups(table([])).collect() == []
+
+
+def test_links_between_groups_are_found_by_early_runs(spark):
+    """Every similar pair from different groups is proposed, also where most sets share a frequent text."""
+    chooser = random.Random(3)
+    common = [chooser.getrandbits(63) for _ in range(60)]
+    sets = [common + [chooser.getrandbits(63) for _ in range(40)] for _ in range(40)]
+    sets += [s[:k] + [chooser.getrandbits(63) for _ in range(100 - k)] for s in sets for k in (80, 86, 95)]
+    rows = [(i, i, [r - 2**62 for r in s]) for i, s in enumerate(sets)]
+    found = {(r.a, r.b) for r in _across(spark.createDataFrame(rows, "doc_id long, component long, runs array<long>")).collect()}
+    similar = {(a, b) for a in range(len(sets)) for b in range(a + 1, len(sets))
+               if 100 * len(set(sets[a]) & set(sets[b])) >= 75 * len(set(sets[a]) | set(sets[b]))}
+    assert similar and similar <= found
+    assert len(found) < 5 * len(similar)
