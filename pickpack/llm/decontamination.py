@@ -29,13 +29,11 @@ from pickpack.llm.word_arrays import ALPHANUMERIC, Words, find_words, slices
 #: Words of a passage, and words from one to the next.
 PASSAGE_WORDS = 48
 STEP_WORDS = 12
-#: Documents whose passages the latent space is fitted on at most.
-SAMPLE_DOCUMENTS = 2000
 #: Dimensions of the latent space besides one for each benchmark item, the most there are, and the most numbers that hold it.
 EXTRA_DIMENSIONS = 32
 MOST_DIMENSIONS = 128
 MOST_NUMBERS = 16_000_000
-#: Passages that are compared with all items at once, and items that are compared at once.
+#: Passages that are added up or compared with all items at once, and items that are compared at once.
 PASSAGES_AT_ONCE = 2048
 ITEMS_AT_ONCE = 4096
 #: Share of an item's words that must follow in order: alone, and when its answer stands there too.
@@ -107,6 +105,46 @@ def _ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
     return np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
 
 
+def part_sums(rows: np.ndarray, taken: np.ndarray, first: np.ndarray, most: int = 16) -> np.ndarray:
+    """Sum of the rows ``taken`` of each part; parts begin at ``first`` and hold at least one.
+
+    Gives what ``np.add.reduceat(rows[taken], first)`` does, several times as fast:
+    the first rows of all pieces of up to ``most`` rows are added at once, then the second ones, and so on.
+    """
+    count = np.diff(first, append=len(taken))
+    while True:
+        pieces = -(-count // most)
+        start = _ranges(np.zeros_like(pieces), pieces) * most + np.repeat(first, pieces)
+        length = np.minimum(np.repeat(first + count, pieces) - start, most)
+        order = np.argsort(-length, kind="stable")
+        start = start[order]
+        longer = len(length) - np.cumsum(np.bincount(length, minlength=most + 1))
+        out = rows[taken[start]]
+        for k in range(1, most):
+            out[:longer[k]] += rows[taken[start[:longer[k]] + k]]
+        sums = np.empty_like(out)
+        sums[order] = out
+        if len(sums) == len(first):
+            return sums
+        rows, taken, first, count = sums, np.arange(len(sums)), np.cumsum(pieces) - pieces, pieces
+
+
+def _differences(rows: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Sum of the rows from ``low`` to ``high`` (exclusive), for each pair."""
+    sums = np.concatenate([np.zeros((1, rows.shape[1])), np.cumsum(rows, axis=0, dtype=np.float64)])
+    return sums[high] - sums[low]
+
+
+def passage_sums(rows: np.ndarray, place: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sum of the rows of each passage's words, and where passages begin or end.
+
+    Passages overlap, so the words between two cuts are added up once and then taken by several.
+    """
+    cuts = np.unique(np.concatenate([low, high]))
+    parts = part_sums(rows, place[cuts[0]:cuts[-1]], cuts[:-1] - cuts[0])
+    return _differences(parts, np.searchsorted(cuts, low), np.searchsorted(cuts, high)).astype(np.float32), cuts
+
+
 def rare_words(places: np.ndarray, held: np.ndarray, least: float) -> tuple[np.ndarray, int]:
     """Rarest words of an item, and how many of them stand wherever a share ``least`` of its words does.
 
@@ -161,14 +199,7 @@ class LatentIndex:
         low, high = np.searchsorted(known, starts), np.searchsorted(known, ends)
         found = []
         for at in range(0, len(starts), PASSAGES_AT_ONCE):
-            a, b = low[at:at + PASSAGES_AT_ONCE], high[at:at + PASSAGES_AT_ONCE]
-            # Passages overlap, so the words between two cuts are added up once and then taken by several.
-            cuts = np.unique(np.concatenate([a, b]))
-            if len(cuts) < 2:
-                continue
-            parts = np.add.reduceat(self.basis[place[cuts[0]:cuts[-1]]], cuts[:-1] - cuts[0])
-            sums = np.concatenate([np.zeros_like(parts[:1], np.float64), np.cumsum(parts, axis=0, dtype=np.float64)])
-            passages = (sums[np.searchsorted(cuts, b)] - sums[np.searchsorted(cuts, a)]).astype(np.float32)
+            passages, _ = passage_sums(self.basis, place, low[at:at + PASSAGES_AT_ONCE], high[at:at + PASSAGES_AT_ONCE])
             size = np.sqrt((passages**2).sum(axis=1, keepdims=True))
             for first in range(0, len(self.items), ITEMS_AT_ONCE):
                 passage, item = np.nonzero(passages @ self.vectors[first:first + ITEMS_AT_ONCE].T > LEAST_COSINE * size)
@@ -247,29 +278,34 @@ def _item_sums(items: list[np.ndarray], rows: np.ndarray) -> np.ndarray:
     return np.array([rows[i].sum(axis=0) for i in items])
 
 
-def _latent_basis(docs: DataFrame, items: list[np.ndarray], vocabulary: np.ndarray, weight: np.ndarray, dimensions: int) -> np.ndarray:
-    """Leading right singular vectors of the weighted passages and items, by one randomised pass.
+def gram_product(docs: DataFrame, vocabulary: np.ndarray, weight: np.ndarray, factor: np.ndarray) -> np.ndarray:
+    """Gram matrix of the weighted passages of all documents, times ``factor`` (a row for each word).
 
-    Each task multiplies its passages' Gram matrix with a random matrix; the
-    sum of these products holds the leading directions (Nyström method).
+    Each task multiplies its own passages, and the products are added up by word.
     """
-    random = np.random.default_rng(7).standard_normal((len(vocabulary), dimensions)).astype(np.float32)
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
+    weighted = weight[:, None] * factor
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(random.shape, np.float32)
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(factor.shape, np.float32)
         for batch in batches:
             for _, _, data, offsets in slices(batch["text"]):
                 words = find_words(data, offsets, ALPHANUMERIC)
                 place = _places(vocabulary, words.hash)
                 known = np.flatnonzero(place >= 0)
-                starts, ends = passage_starts(words)
-                apart = slice(None, None, PASSAGE_WORDS // STEP_WORDS)  # passages that hardly overlap suffice here
-                low, high = np.searchsorted(known, starts[apart]), np.searchsorted(known, ends[apart])
                 place = place[known]
-                for a, b in zip(low, high, strict=True):
-                    row = place[a:b]
-                    np.add.at(total, row, weight[row, None] * (weight[row] @ random[row]))
+                starts, ends = passage_starts(words)
+                low, high = np.searchsorted(known, starts), np.searchsorted(known, ends)
+                for at in range(0, len(starts), PASSAGES_AT_ONCE):
+                    a, b = low[at:at + PASSAGES_AT_ONCE], high[at:at + PASSAGES_AT_ONCE]
+                    passages, cuts = passage_sums(weighted, place, a, b)
+                    # The passages around the words between two cuts have begun there and not yet ended.
+                    around = _differences(passages, np.searchsorted(b, cuts[:-1], "right"), np.searchsorted(a, cuts[:-1], "right"))
+                    here = place[cuts[0]:cuts[-1]]
+                    order = np.argsort(here, kind="stable")
+                    word, first = np.unique(here[order], return_index=True)
+                    part = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
+                    total[word] += part_sums(around.astype(np.float32), part[order], first)
+        total *= weight[:, None]
         used = np.flatnonzero(total.any(axis=1))
         yield pa.RecordBatch.from_pydict({"word": used, "row": pa.array([total[u].tobytes() for u in used], pa.binary())})
 
@@ -277,12 +313,23 @@ def _latent_basis(docs: DataFrame, items: list[np.ndarray], vocabulary: np.ndarr
         rows = np.frombuffer(b"".join(table["row"].to_pylist()), np.float32).reshape(table.num_rows, -1)
         return pa.table({"word": [key[0].as_py()], "row": pa.array([rows.sum(axis=0).tobytes()], pa.binary())})
 
-    sample = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("text")
-    rows = sample.mapInArrow(sketch, "word long, row binary").groupBy("word").applyInArrow(add, "word long, row binary").collect()
-    product = np.zeros(random.shape)
+    rows = docs.select("text").mapInArrow(multiply, "word long, row binary") \
+        .groupBy("word").applyInArrow(add, "word long, row binary").collect()
+    product = np.zeros(factor.shape)
     for r in rows:
         product[r.word] = np.frombuffer(r.row, np.float32)
-    # Items weigh as much as the whole sample, so that the space keeps them apart.
+    return product
+
+
+def _latent_basis(docs: DataFrame, items: list[np.ndarray], vocabulary: np.ndarray, weight: np.ndarray, dimensions: int) -> np.ndarray:
+    """Leading right singular vectors of the weighted passages and items, by one randomised pass.
+
+    The product of their Gram matrix with a random matrix holds the leading
+    directions (Nyström method).
+    """
+    random = np.random.default_rng(7).standard_normal((len(vocabulary), dimensions)).astype(np.float32)
+    product = gram_product(docs, vocabulary, weight, random)
+    # Items weigh as much as all documents, so that the space keeps them apart.
     scale = max(1.0, np.abs(product).max() / max(float(weight.max()) ** 2, 1e-12))
     for item, row in zip(items, _item_sums(items, weight[:, None] * random), strict=True):
         np.add.at(product, item, scale * weight[item, None] * row)

@@ -149,6 +149,22 @@ def test_only_the_latent_search_proposes_a_reordered_item(spark, monkeypatch):
     assert found() == []
 
 
+def test_latent_space_is_fitted_on_every_passage(spark, table):
+    chooser = random.Random(8)
+    texts = [chooser.choices("abcdefgh", k=chooser.randint(0, 3)) for _ in range(2500)] + [chooser.choices("abcdefgh", k=k) for k in (48, 61, 200)]
+    words = {w: decontamination._words([w])[0][0] for w in "abcdef"}
+    vocabulary = np.sort(np.array(list(words.values())))
+    weight = np.arange(1, 7, dtype=np.float32)
+    expected = np.zeros((6, 6))
+    for text in texts:
+        for start in range(0, max(len(text) - PASSAGE_WORDS + STEP_WORDS, 1), STEP_WORDS):
+            passage = [words[w] for w in text[start:start + PASSAGE_WORDS] if w in words]
+            vector = weight * [passage.count(v) for v in vocabulary]
+            expected += np.outer(vector, vector)
+    found = decontamination.gram_product(table([(i, " ".join(t)) for i, t in enumerate(texts)]), vocabulary, weight, np.eye(6, dtype=np.float32))
+    assert np.allclose(found, expected, rtol=1e-4)
+
+
 def test_short_items_stand_as_they_are(spark, table):
     benchmark = spark.createDataFrame([(0, "Who wrote dark matter?"), (1, "seven green lamps"), (2, "the end")], "item_id long, text string")
     docs = [(0, "Ask: who wrote Dark Matter, and when"), (1, "who else wrote dark matter"), (2, "seven green lamps"), (3, "seven lamps green"), (4, "the end")]
