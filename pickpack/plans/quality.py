@@ -35,24 +35,20 @@ def orphan_consignment_lines(t: Tables) -> DataFrame:
     """Live consignment lines whose consignment or order line is missing
     (``no_consignment``, ``no_order_line``), or whose consignment and order
     line belong to different orders (``other_order``)."""
-    cl = live(t.consignment_lines).select("pk", "consignment_pk", "order_line_pk").distinct()
-    cons = live(t.consignments).select(F.col("pk").alias("_c_pk"),
-                                       F.col("order_pk").alias("_c_order")).distinct()
-    ols = live(t.order_lines).select(F.col("pk").alias("_ol_pk"),
-                                     F.col("order_pk").alias("_ol_order")).distinct()
-    keys = ["pk", "consignment_pk", "order_line_pk"]
-    no_con = cl.join(cons, cl["consignment_pk"] == cons["_c_pk"], "left_anti")
-    no_ol = cl.join(ols, cl["order_line_pk"] == ols["_ol_pk"], "left_anti")
-    both = (cl.join(cons, cl["consignment_pk"] == cons["_c_pk"], "left_semi")
-            .join(ols, cl["order_line_pk"] == ols["_ol_pk"], "left_semi"))
-    x = cl.join(cons, cl["consignment_pk"] == cons["_c_pk"], "inner")
-    paired = x.join(ols, (x["order_line_pk"] == ols["_ol_pk"]) & (x["_c_order"] == ols["_ol_order"]),
-                    "left_semi").select(*keys)
-    other = both.join(paired, keys, "left_anti")
-    parts = [no_con.select(*keys, F.lit("no_consignment").alias("problem")),
-             no_ol.select(*keys, F.lit("no_order_line").alias("problem")),
-             other.select(*keys, F.lit("other_order").alias("problem"))]
-    return reduce(DataFrame.unionByName, parts)
+    # All versions of a key become one row with its orders, so each table is shuffled by key
+    # once, and repeated lines are only looked for among those with a problem.
+    def orders_of(table: DataFrame, key: str, orders: str) -> DataFrame:
+        return live(table).groupBy(F.col("pk").alias(key)).agg(F.collect_set("order_pk").alias(orders))
+
+    x = (live(t.consignment_lines).select("pk", "consignment_pk", "order_line_pk")
+         .join(orders_of(t.consignments, "consignment_pk", "_c_orders"), "consignment_pk", "left")
+         .join(orders_of(t.order_lines, "order_line_pk", "_ol_orders"), "order_line_pk", "left"))
+    problems = F.array(
+        F.when(F.col("_c_orders").isNull(), F.lit("no_consignment")),
+        F.when(F.col("_ol_orders").isNull(), F.lit("no_order_line")),
+        F.when(~F.arrays_overlap("_c_orders", "_ol_orders"), F.lit("other_order")))
+    return (x.select("pk", "consignment_pk", "order_line_pk", F.explode(problems).alias("problem"))
+            .where(F.col("problem").isNotNull()).distinct())
 
 
 DUPLICATE_TABLES = ("sales_orders", "order_lines", "consignments", "consignment_lines",

@@ -107,3 +107,16 @@ def test_fact_tables_are_read_once_per_use(spark, data_root, name):
     plan = getattr(jobs, name + "_job")(spark, os.path.join(data_root, "sf0.001"))
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"FileScan parquet [^\n]*consignment_lines\.parquet", text)) <= 1
+
+
+def test_orphan_lines_read_each_table_once(spark, data_root):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        folder = os.path.join(data_root, "sf0.001")
+        plan = jobs.orphan_consignment_lines_job(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("FileScan parquet") == 3
+    # Lines are shuffled by each of their two keys, the other tables by their own.
+    assert plan.count("Exchange hashpartitioning") == 4
