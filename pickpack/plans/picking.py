@@ -8,7 +8,7 @@ order key, so an order's lines are never paired with all of its consignments.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pickpack import config
@@ -119,6 +119,11 @@ def line_net_sales(t: Tables, since=config.DEFAULT_SINCE) -> DataFrame:
                                     "discount_per_item").alias("net_sales"))
 
 
+def _attach_mode(df: DataFrame, t: Tables) -> DataFrame:
+    modes = delivery_mode_codes(t)
+    return df.join(modes, df["delivery_mode_pk"] == modes["_mode_pk"], "left").drop("_mode_pk")
+
+
 def fulfilment_lines(t: Tables, since=None, until=None, drop_fraud: bool = True,
                      started_only: bool = True, open_only: bool = False,
                      with_mode: bool = False, original: DataFrame | None = None) -> DataFrame:
@@ -157,8 +162,7 @@ def fulfilment_lines(t: Tables, since=None, until=None, drop_fraud: bool = True,
     o = o.join(_original_orders(t) if original is None else original, "ord_pk", "inner")
     c = fresh_join(c, o, "order_pk", "ord_pk")
     if with_mode:
-        modes = delivery_mode_codes(t)
-        c = c.join(modes, c["delivery_mode_pk"] == modes["_mode_pk"], "left").drop("_mode_pk")
+        c = _attach_mode(c, t)
 
     x = _priced_consignment_lines(t, c)
     x = attach_week(x, t, "packed_ts")
@@ -167,6 +171,29 @@ def fulfilment_lines(t: Tables, since=None, until=None, drop_fraud: bool = True,
     return x.withColumn("net_micros", rules.to_micros(net))
 
 
+def _met() -> Column:
+    """1 for a pickup that was ready by its promise."""
+    return F.when(rules.is_pickup("ofc_type") & (F.col("ready_ts") <= F.col("promise_ts")), 1).otherwise(0)
+
+
+def consignment_sales(t: Tables, since=config.DEFAULT_SINCE) -> DataFrame:
+    """The rows of :func:`fulfilment_lines`, with the lines of a consignment added up.
+
+    Written once, it serves every report of the pick-success family that is
+    given it as ``sales``, so the fact tables are joined once for all of them.
+    """
+    rows = fulfilment_lines(t, since=since).withColumn("met", _met())
+    keys = ["fy_pw", "completed_ts", "state_name", "state_code", "store_no", "ofc_type", "delivery_mode_pk", "is_member",
+            "con_no", "status", "reject_reason", "met"]
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("line_qty", "shipped_quantity", "net_micros")])
+
+
+def _from_sales(t: Tables, sales: DataFrame, with_mode: bool) -> DataFrame:
+    # A store's week goes to one task, where all later groupings find their rows.
+    rows = sales.repartition("fy_pw", "store_no")
+    return _attach_mode(rows, t) if with_mode else rows
+
+
 def level_one(rows: DataFrame, extra_keys: list[str], with_sales: bool = True) -> DataFrame:
     """Ungated counts, units and net sales per fiscal week, completion time,
     place, fulfilment type, ``extra_keys``, status and reject reason."""
@@ -204,10 +231,11 @@ def _two_level(rows: DataFrame, extra_keys: list[str], gated: bool, with_sales:
     return level1.groupBy(*out_keys).agg(*aggs)
 
 
-def pick_success_by_mode(t: Tables, since=config.DEFAULT_SINCE, until=None) -> DataFrame:
+def pick_success_by_mode(t: Tables, since=config.DEFAULT_SINCE, until=None, sales: DataFrame | None = None) -> DataFrame:
     """Consignments, units assigned, units completed and net sales per
-    completion date, store, fulfilment type and delivery mode."""
-    rows = fulfilment_lines(t, since=since, until=until, with_mode=True)
+    completion date, store, fulfilment type and delivery mode; over all of
+    ``sales`` if given."""
+    rows = fulfilment_lines(t, since=since, until=until, with_mode=True) if sales is None else _from_sales(t, sales, True)
     return _two_level(rows, ["delivery_mode"], gated=True, with_sales=True)
 
 
@@ -227,9 +255,9 @@ def pick_success_period(t: Tables, since=config.DEFAULT_SINCE, until="2024-04-28
     return pick_success_by_mode(t, since=since, until=until)
 
 
-def pick_success(t: Tables, since=config.DEFAULT_SINCE) -> DataFrame:
-    """Pick success per completion date, store and fulfilment type."""
-    rows = fulfilment_lines(t, since=since, with_mode=False)
+def pick_success(t: Tables, since=config.DEFAULT_SINCE, sales: DataFrame | None = None) -> DataFrame:
+    """Pick success per completion date, store and fulfilment type; over all of ``sales`` if given."""
+    rows = fulfilment_lines(t, since=since, with_mode=False) if sales is None else _from_sales(t, sales, False)
     return _two_level(rows, [], gated=True, with_sales=True)
 
 
@@ -246,23 +274,24 @@ def open_order_units(t: Tables, since=config.DEFAULT_SINCE) -> DataFrame:
 
 def picking_detail(t: Tables, as_of=None,
                    lookback_days: int = config.PICKING_LOOKBACK_DAYS,
-                   since=config.DEFAULT_SINCE) -> DataFrame:
+                   since=config.DEFAULT_SINCE, sales: DataFrame | None = None) -> DataFrame:
     """Recent pick success per consignment and completion day, with the
     order's membership flag and the pickup promise outcome.
 
     Keeps the joined rows of the pick-success-by-mode report completed on or
-    after ``as_of``'s date minus ``lookback_days``.
+    after ``as_of``'s date minus ``lookback_days``, from ``sales`` if given.
     """
     floor = F.date_sub(timefns.ntz(timefns.resolve_as_of(as_of)).cast("date"), lookback_days)
-    rows = fulfilment_lines(t, since=since, with_mode=True)
+    if sales is None:
+        rows = fulfilment_lines(t, since=since, with_mode=True).withColumn("met", _met())
+    else:
+        rows = _attach_mode(sales, t)
     rows = rows.where(F.col("completed_ts").cast("date") >= floor)
     rows = rows.select(
         "fy_pw", "store_no", F.col("state_name").alias("state"),
         F.col("state_code").alias("state_abv"), F.col("is_member").alias("c_onepass"),
         "ofc_type", "con_no", F.col("completed_ts").cast("date").alias("fk_created_date"),
-        "status", "reject_reason", "line_qty", "shipped_quantity", "net_micros",
-        F.when(rules.is_pickup("ofc_type") & (F.col("ready_ts") <= F.col("promise_ts")), 1)
-        .otherwise(0).alias("met"))
+        "status", "reject_reason", "line_qty", "shipped_quantity", "net_micros", "met")
     keys = ["fy_pw", "store_no", "state", "state_abv", "c_onepass", "ofc_type", "con_no",
             "fk_created_date"]
     level1 = rows.groupBy(*keys, "status", "reject_reason").agg(

@@ -8,23 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickpack.plans import open_orders, orders, picking, service
-from pickpack.sources.sinks import publish_view
+from pickpack.sources.sinks import materialize, publish_view
 from pickpack.sources.tables import Tables
 
 
 def publish_reports(t: Tables, as_of=None) -> list[str]:
     """Publish the eleven core reports as views, replacing those that exist, and return their names."""
+    sales = materialize(picking.consignment_sales(t), "consignment-sales")
     reports = {
         "order_line_prices": picking.order_line_prices(t),
         "pickup_sla": service.pickup_sla(t, as_of),
-        "member_pickup_rollup": picking.member_pickup_rollup(picking.picking_detail(t, as_of=as_of)),
+        "member_pickup_rollup": picking.member_pickup_rollup(picking.picking_detail(t, as_of=as_of, sales=sales)),
         "delivery_pack_sla": service.delivery_pack_sla(t, as_of),
         "delivery_mode_share": orders.delivery_mode_share(t),
         "dispatch_deadline": service.dispatch_deadline(t),
         "open_order_ageing": open_orders.open_order_ageing(t, as_of),
         "open_order_units": picking.open_order_units(t),
-        "pick_success_by_mode": picking.pick_success_by_mode(t),
-        "pick_success": picking.pick_success(t),
+        "pick_success_by_mode": picking.pick_success_by_mode(t, sales=sales),
+        "pick_success": picking.pick_success(t, sales=sales),
         "split_rate": orders.split_rate(t),
     }
     for name, report in reports.items():

@@ -1,6 +1,7 @@
 """Published reports can be selected from by name."""
 
 from pickpack import jobs
+from pickpack.plans import picking
 from pickpack.plans.views import report_views
 from tests.builders import build, con_line, consignment, line, order
 
@@ -21,6 +22,19 @@ def test_views_list_their_columns(spark):
     assert empty and all(r.row_count == r.filled == 0 for r in empty)
 
 
+def test_pick_success_views_share_one_table_of_sales(spark):
+    t = _small(spark)
+    t = t.with_frames(delivery_modes=t.delivery_modes.union(t.delivery_modes),  # repeated modes count twice by mode only
+                      consignment_lines=t.consignment_lines.union(t.consignment_lines))
+    report_views(t, "2024-01-10 00:00:00")
+    alone = {"pick_success": picking.pick_success(t), "pick_success_by_mode": picking.pick_success_by_mode(t),
+             "member_pickup_rollup": picking.member_pickup_rollup(picking.picking_detail(t, as_of="2024-01-10 00:00:00"))}
+    for name, report in alone.items():
+        view = spark.table(name)
+        assert view.inputFiles() and all("consignment-sales" in f for f in view.inputFiles())
+        assert view.collect() == report.collect() != []
+
+
 def test_jobs_publish_their_result(spark, data_root):
     folder = f"{data_root}/sf0.001"
     for job, name in ((jobs.current_orders_job, "current_orders"), (jobs.split_rate_job, "split_rate"),
