@@ -21,6 +21,7 @@ from pyspark.sql.utils import AnalysisException
 
 from pickpack.functions import timefns
 from pickpack.plans import open_orders, orders, picking, service
+from pickpack.sources.sinks import materialize
 from pickpack.sources.tables import Tables
 
 # Reports written, in dependency order.
@@ -64,13 +65,20 @@ def _committed(spark: SparkSession, target: str, as_of_text: str) -> dict[str, t
             for r in m.select("report", "path", "row_count").collect()}
 
 
+def _sales(t: Tables, inputs: dict[str, DataFrame]) -> DataFrame:
+    """Sales per consignment, written when the first report needs them."""
+    if "consignment_sales" not in inputs:
+        inputs["consignment_sales"] = materialize(picking.consignment_sales(t), "consignment-sales")
+    return inputs["consignment_sales"]
+
+
 def _build(name: str, t: Tables, inputs: dict[str, DataFrame], as_of_text: str) -> DataFrame:
     if name == "order_line_prices":
         return picking.order_line_prices(t)
     if name == "consignment_holiday_counts":
         return service.consignment_holiday_counts(t, as_of_text)
     if name == "picking_detail":
-        return picking.picking_detail(t, as_of=as_of_text)
+        return picking.picking_detail(t, as_of=as_of_text, sales=_sales(t, inputs))
     if name == "pickup_sla":
         return service.pickup_sla(t, as_of_text)
     if name == "member_pickup_rollup":
@@ -86,9 +94,9 @@ def _build(name: str, t: Tables, inputs: dict[str, DataFrame], as_of_text: str)
     if name == "open_order_units":
         return picking.open_order_units(t)
     if name == "pick_success_by_mode":
-        return picking.pick_success_by_mode(t)
+        return picking.pick_success_by_mode(t, sales=_sales(t, inputs))
     if name == "pick_success":
-        return picking.pick_success(t)
+        return picking.pick_success(t, sales=_sales(t, inputs))
     if name == "split_rate":
         return orders.split_rate(t)
     raise KeyError(name)
