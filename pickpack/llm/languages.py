@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 
 #: Language of documents without letters.
 UNKNOWN = "und"
-#: Labelled documents that the model is fitted on at most.
-SAMPLE_DOCUMENTS = 20_000
 #: Hashed letter triples.
 BUCKETS = 1 << 16
 #: Cost of changing the language between two words, in nats.
@@ -126,32 +124,31 @@ def best_labels(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.nda
 
 
 def fit(labelled: DataFrame) -> LanguageModel:
-    """Model from ``labelled`` (doc_id, text, lang; other columns ignored).
+    """Model from ``labelled`` (text, lang; other columns ignored).
 
-    Rows with a NULL text or lang don't count. The model is fitted on the
-    ``SAMPLE_DOCUMENTS`` documents with the smallest hashed id, each as a whole.
+    Rows with a NULL text or lang don't count; all others do, each as a whole.
     Without any, no language is known.
     """
-    labelled = labelled.select("doc_id", "text", "lang").where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    chosen = labelled.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        triples: dict[str, np.ndarray] = {}
-        scripts: dict[str, np.ndarray] = {}
+        total: dict[str, np.ndarray] = {}
         for batch in batches:
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                words = letter_words([text])
-                for found, values, weights, size in ((triples, words.triples, None, BUCKETS),
-                                                     (scripts, words.script, words.length, SCRIPT_COUNT)):
-                    found[lang] = found.get(lang, 0) + np.bincount(values, weights, size).astype(np.int64)
-        for lang in triples:
-            both = np.concatenate([triples[lang], scripts[lang]])
-            used = np.flatnonzero(both)
-            yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(used), pa.string()), "feature": used, "n": both[used]})
-
-    sample = labelled.join(F.broadcast(chosen), "doc_id", "left_semi").select("text", "lang")
-    rows = sample.mapInArrow(count, "lang string, feature long, n long").groupBy("lang", "feature").agg(F.sum("n").alias("n")) \
-        .toPandas()
+            names, label = np.unique(np.array(batch["lang"].to_pylist(), object), return_inverse=True)
+            done = 0
+            for texts in _slices(batch["text"].to_pylist()):
+                words = letter_words(texts)
+                word_label = np.repeat(label[done:done + len(texts)], np.diff(words.first))
+                done += len(texts)
+                triples = np.bincount(np.repeat(word_label * BUCKETS, words.length) + words.triples, minlength=len(names) * BUCKETS)
+                scripts = np.bincount(word_label * SCRIPT_COUNT + words.script, words.length, len(names) * SCRIPT_COUNT)
+                both = np.hstack([triples.reshape(-1, BUCKETS), scripts.reshape(-1, SCRIPT_COUNT).astype(np.int64)])
+                for name, row in zip(names, both, strict=True):
+                    total[name] = total.get(name, 0) + row
+        for lang, row in total.items():
+            used = np.flatnonzero(row)
+            yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(used), pa.string()), "feature": used, "n": row[used]})
+
+    rows = labelled.select("text", "lang").where(F.col("text").isNotNull() & F.col("lang").isNotNull()) \
+        .mapInArrow(count, "lang string, feature long, n long").groupBy("lang", "feature").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(rows["lang"].unique())
     counts = np.zeros((BUCKETS + SCRIPT_COUNT, len(languages)))
     counts[rows["feature"], np.searchsorted(languages, rows["lang"])] = rows["n"]

@@ -78,6 +78,12 @@ def test_held_out_texts_and_mixed_spans(spark):
     assert {r.lang_pred for r in identify(spark.createDataFrame(new, "doc_id long, text string"), nothing).collect()} == {"und"}
 
 
+def test_language_model_counts_every_document(spark):
+    rare = [f"l{i}" for i in range(50)]
+    rows = [(i, "the house", rare[i // 500] if i % 500 == 0 else "en") for i in range(25_000)]
+    assert fit(spark.createDataFrame(rows, "doc_id long, text string, lang string")).languages == sorted(["en", *rare])
+
+
 def test_benchmark_passages_are_found_and_others_left(spark, table):
     chooser = random.Random(5)
 
