@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pickpack.llm.components import components
@@ -35,6 +35,8 @@ SIMILARITY = 75
 #: two with a chance of 2 in 100,000.
 BANDS = 50
 BAND_VALUES = 5
+#: Members of a bucket that those in other groups are compared with before all others.
+MORE_CENTERS = 5
 #: Runs are counted in this many cells (as a power of two) to tell frequent ones from rare ones.
 CELL_BITS = 19
 
@@ -180,6 +182,26 @@ def _across(sets: DataFrame) -> DataFrame:
     ).select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct()
 
 
+def _centers(members: DataFrame, count: int) -> DataFrame:
+    """The ``count`` documents of each bucket that meet the most others over all of their buckets: key, center, center_n.
+
+    Of many copies with edits of their own, these are ones with few edits, so nearly all others are linked with them.
+    """
+    met = members.withColumn("met", F.sum("members").over(Window.partitionBy("doc_id")))
+    place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("met"), "doc_id"))
+    return met.withColumn("place", place).where(F.col("place") <= count) \
+        .select("key", F.col("doc_id").alias("center"), F.col("n").alias("center_n"))
+
+
+def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Those of ``members``, with their component, whose bucket has members in different ``groups``."""
+    grouped = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
+        .withColumn("component", F.coalesce("component", "doc_id"))
+    mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
+        .where("low < high").select("key")
+    return written(grouped.where("members > 2").join(mixed, "key"), "apart")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Group of each row of ``docs`` (doc_id, text; other columns ignored).
 
@@ -195,23 +217,22 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     firsts = signed.join(different.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi") \
         .select("doc_id", F.col("n_shingles").alias("n"), "bands")
     keyed = firsts.select("doc_id", "n", F.explode("bands").alias("key"))
-    buckets = keyed.groupBy("key").agg(F.min(F.struct("doc_id", "n")).alias("center"), F.count("*").alias("members")) \
-        .where("members > 1").select("key", F.col("center.doc_id").alias("center"), F.col("center.n").alias("center_n"))
+    buckets = keyed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     members = written(keyed.join(buckets, "key"), "bucket-members")
     sets = written(_sets(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")), "run-sets")
 
-    rays = members.where((F.col("doc_id") != F.col("center")) & _sizes_fit("n", "center_n"))
-    links = written(_confirmed(rays.select(F.col("doc_id").alias("a"), F.col("center").alias("b")).distinct(), sets), "links")
-    groups = components(links)
-
-    # Members that share a bucket and yet lie in different groups by now.
-    grouped = members.select("key", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
-        .withColumn("component", F.coalesce("component", "doc_id"))
-    mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")) \
-        .where("low < high and size > 2").select("key")
-    apart = grouped.join(mixed, "key").select("doc_id", "component").distinct()
-    more = _confirmed(_across(sets.join(apart, "doc_id")), sets)
-    groups = components(links.unionByName(more))
+    def links_with(rays: DataFrame) -> DataFrame:
+        pairs = rays.where((F.col("doc_id") != F.col("center")) & _sizes_fit("n", "center_n"))
+        return written(_confirmed(pairs.select(F.col("doc_id").alias("a"), F.col("center").alias("b")).distinct(), sets), "links")
+
+    links = links_with(members.join(_centers(members, 1), "key"))
+    apart = _apart(members, components(links))
+    # Most that are too far from the first center are linked with one of the next.
+    centers = _centers(apart, MORE_CENTERS).join(apart.select("key", F.col("doc_id").alias("center"), F.col("component").alias("other")), ["key", "center"])
+    links = links.unionByName(links_with(apart.join(centers, "key").where("component != other")))
+    # The rest may still be linked with any member of another group.
+    apart = _apart(members, components(links)).select("doc_id", "component").distinct()
+    groups = components(links.unionByName(_confirmed(_across(sets.join(apart, "doc_id")), sets)))
 
     found = signed.select("doc_id", *identity).join(different, identity, "left") \
         .join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")

@@ -3,6 +3,7 @@
 import random
 import re
 
+from pickpack.llm import near_duplicates
 from pickpack.llm.near_duplicates import _across, near_duplicate_groups
 
 
@@ -52,6 +53,23 @@ def test_large_group_with_members_too_far_apart(table):
     check(table, [(i, edited(text, chooser.randrange(1, 9), chooser)) for i in range(150)])
 
 
+def test_compared_pairs_grow_with_the_group(table, monkeypatch):
+    """Not with its square, although half of the copies are linked with few others or none."""
+    confirmed, compared = near_duplicates._confirmed, []
+
+    def counted(pairs, sets):
+        compared[-1] += pairs.count()
+        return confirmed(pairs, sets)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counted)
+    text = [f"w{i}" for i in range(150)]
+    for size in (200, 1000):
+        chooser = random.Random(2)
+        compared.append(0)
+        near_duplicate_groups(table([(i, edited(text, chooser.randrange(1, 9), chooser)) for i in range(size)])).count()
+    assert compared[1] < 6 * compared[0]
+
+
 def test_no_rows(table):
     assert near_duplicate_groups(table([])).collect() == []
 
