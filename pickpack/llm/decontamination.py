@@ -129,10 +129,16 @@ def part_sums(rows: np.ndarray, taken: np.ndarray, first: np.ndarray, most: int
         rows, taken, first, count = sums, np.arange(len(sums)), np.cumsum(pieces) - pieces, pieces
 
 
-def _differences(rows: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """Sum of the rows from ``low`` to ``high`` (exclusive), for each pair."""
-    sums = np.concatenate([np.zeros((1, rows.shape[1])), np.cumsum(rows, axis=0, dtype=np.float64)])
-    return sums[high] - sums[low]
+def _range_sums(rows: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Sum of the rows from ``low`` to ``high`` (exclusive), for each pair; quick where these are few."""
+    out = np.zeros((len(low), rows.shape[1]), rows.dtype)
+    for k in range(int((high - low).max(initial=0))):
+        longer = np.flatnonzero(low + k < high)
+        if len(longer) == len(low):
+            out += rows[low + k]
+        else:
+            out[longer] += rows[low[longer] + k]
+    return out
 
 
 def passage_sums(rows: np.ndarray, place: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -142,7 +148,7 @@ def passage_sums(rows: np.ndarray, place: np.ndarray, low: np.ndarray, high: np.
     """
     cuts = np.unique(np.concatenate([low, high]))
     parts = part_sums(rows, place[cuts[0]:cuts[-1]], cuts[:-1] - cuts[0])
-    return _differences(parts, np.searchsorted(cuts, low), np.searchsorted(cuts, high)).astype(np.float32), cuts
+    return _range_sums(parts, np.searchsorted(cuts, low), np.searchsorted(cuts, high)), cuts
 
 
 def rare_words(places: np.ndarray, held: np.ndarray, least: float) -> tuple[np.ndarray, int]:
@@ -162,6 +168,8 @@ class LatentIndex:
 
     item_ids: list[int]
     items: list[np.ndarray]
+    #: Places of the items' words in the vocabulary.
+    places: list[np.ndarray]
     answers: list[np.ndarray]
     vocabulary: np.ndarray
     basis: np.ndarray
@@ -214,7 +222,6 @@ class LatentIndex:
         place = place[known]
         best: dict[tuple[int, int], tuple] = {}
         length = np.array([len(i) for i in self.items], np.int64)
-        item_places = [_places(self.vocabulary, i) for i in self.items]
         held = np.zeros(len(self.vocabulary), bool)
         by_words, by_cosine = self._candidates(words, known, place, length), self._close(words, known, place)
         text, item, start = (np.concatenate(x) for x in zip(by_words, by_cosine, strict=True))
@@ -233,11 +240,11 @@ class LatentIndex:
             else:
                 there = place[x:y]
                 held[there] = True
-                most = np.count_nonzero(held[item_places[i]])  # no common subsequence is longer
+                most = np.count_nonzero(held[self.places[i]])  # no common subsequence is longer
                 held[there] = False
                 if most < least * n:
                     continue
-                share = longest_common(item_places[i], there) / n
+                share = longest_common(self.places[i], there) / n
             if share >= enough or share >= least and \
                     longest_common(self.answers[i], words.hash[a:b]) == len(self.answers[i]):
                 first = int(words.first[t])
@@ -299,12 +306,12 @@ def gram_product(docs: DataFrame, vocabulary: np.ndarray, weight: np.ndarray, fa
                     a, b = low[at:at + PASSAGES_AT_ONCE], high[at:at + PASSAGES_AT_ONCE]
                     passages, cuts = passage_sums(weighted, place, a, b)
                     # The passages around the words between two cuts have begun there and not yet ended.
-                    around = _differences(passages, np.searchsorted(b, cuts[:-1], "right"), np.searchsorted(a, cuts[:-1], "right"))
+                    around = _range_sums(passages, np.searchsorted(b, cuts[:-1], "right"), np.searchsorted(a, cuts[:-1], "right"))
                     here = place[cuts[0]:cuts[-1]]
                     order = np.argsort(here, kind="stable")
                     word, first = np.unique(here[order], return_index=True)
                     part = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
-                    total[word] += part_sums(around.astype(np.float32), part[order], first)
+                    total[word] += part_sums(around, part[order], first)
         total *= weight[:, None]
         used = np.flatnonzero(total.any(axis=1))
         yield pa.RecordBatch.from_pydict({"word": used, "row": pa.array([total[u].tobytes() for u in used], pa.binary())})
@@ -355,7 +362,7 @@ def build_index(docs: DataFrame, benchmark: DataFrame) -> LatentIndex:
     vocabulary = np.unique(np.concatenate(items)) if items else np.zeros(0, np.uint64)
     if not items:
         none = np.zeros((0, 1), np.float32)
-        return LatentIndex([], [], [], vocabulary, none, none, *np.zeros((3, 1), np.int64))
+        return LatentIndex([], [], [], [], vocabulary, none, none, *np.zeros((3, 1), np.int64))
     held, total = _document_counts(docs, vocabulary)
     weight = np.log((total + 1) / (held + 0.5)).clip(0.01).astype(np.float32)
     places = [_places(vocabulary, w) for w in items]
@@ -367,7 +374,7 @@ def build_index(docs: DataFrame, benchmark: DataFrame) -> LatentIndex:
             for w, (_, _, a) in zip(places, found, strict=True)]
     word = np.concatenate([r for r, _ in rare])
     rare_items = np.repeat(np.arange(len(rare)), [len(r) for r, _ in rare])[np.argsort(word, kind="stable")]
-    return LatentIndex([i for i, _, _ in found], items, [a for _, _, a in found], vocabulary, basis, vectors,
+    return LatentIndex([i for i, _, _ in found], items, places, [a for _, _, a in found], vocabulary, basis, vectors,
                        np.searchsorted(np.sort(word), np.arange(len(vocabulary) + 1)), rare_items, np.array([k for _, k in rare]))
 
 

@@ -105,18 +105,20 @@ def find_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) ->
     if not n:
         none = np.zeros(0, np.int64)
         return Words(data, none, none, np.zeros(len(offsets), np.int64), none.astype(np.uint64))
-    inside = word_bytes[_LOWER[data]]
-    before = np.empty(n, bool)
-    before[0], before[1:] = False, inside[:-1]
-    before[offsets[:-1][offsets[:-1] < n]] = False
-    start = np.flatnonzero(inside & ~before)
-    after = np.empty(n, bool)
-    after[-1], after[:-1] = False, inside[1:]
-    after[offsets[1:][offsets[1:] > 0] - 1] = False
-    end = np.flatnonzero(inside & ~after) + 1
+    inside = np.zeros(n + 2, bool)
+    inside[1:-1] = word_bytes[_LOWER][data]
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    # A word ends with its text, also where the next text goes on with a word.
+    between = np.unique(offsets[(offsets > 0) & (offsets < n)])
+    between = between[inside[between] & inside[between + 1]]
+    if len(between):
+        edges = np.sort(np.concatenate([edges, between, between]), kind="stable")
+    start, end = edges[::2], edges[1::2]
     up, down = _power_tables(n)
-    total = np.cumsum(_BYTE_CODES[data] * up)
-    total = np.concatenate([np.zeros(1, np.uint64), total])
+    codes = _BYTE_CODES[data]
+    codes *= up
+    total = np.zeros(n + 1, np.uint64)
+    np.cumsum(codes, out=total[1:])
     hashes = mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
     return Words(data, start, end, np.searchsorted(start, offsets), hashes)
 
